@@ -35,9 +35,9 @@ from kestrel.sources.files import read_table, read_text_folder
 INCOME_TYPES = (1, 3)
 EXPEND_TYPES = (2, 4)
 
-# Relative standard deviation of the distinct-user sketch: 2^18 registers, so counts up to a few
-# thousand are nearly exact and large counts are within a fraction of a percent.
-USERS_SKETCH_RSD = 0.003
+# Log2 of the bucket count of the distinct-user sketch: 2^16 buckets give a relative standard
+# error of about 0.4% on large counts, while small counts stay in the sketch's exact list mode.
+USERS_SKETCH_LG_K = 16
 
 
 # --------------------------------------------------------------------------------------------
@@ -282,11 +282,17 @@ def deal_user_ids_all(deals: DataFrame) -> DataFrame:
     )
 
 
-def deal_users_approx(deals: DataFrame, rsd: float = USERS_SKETCH_RSD) -> DataFrame:
-    """Estimated number of distinct non-null users, from a HyperLogLog++ sketch merged across
-    tasks; no shuffle of user ids at all."""
+def deal_users_approx(deals: DataFrame, lg_k: int = USERS_SKETCH_LG_K) -> DataFrame:
+    """Estimated number of distinct non-null users from a HyperLogLog sketch.
+
+    Every task builds one sketch of its users and only the sketches are merged, so no user id is
+    shuffled. (Spark's ``approx_count_distinct`` at this precision spends most of its time
+    generating code for its very wide buffer; the sketch aggregate keeps a compact binary state.)
+    """
     users = deals.select(F.explode(F.array("c_id", "c_friend_id")).alias("u"))
-    return users.agg(F.approx_count_distinct("u", rsd).cast("bigint").alias("approx_users"))
+    return users.agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("u", lg_k)).cast("bigint").alias("approx_users")
+    )
 
 
 def deals_as_json(deals: DataFrame) -> DataFrame:
