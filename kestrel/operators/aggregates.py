@@ -51,6 +51,16 @@ def distinct_values(df: DataFrame, columns: Sequence[str], name: str) -> DataFra
     return df.select(F.explode(F.array(*[F.col(c) for c in columns])).alias(name)).distinct()
 
 
+def one_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One whole row for each distinct combination of ``keys`` (null is a key value); which row is
+    kept is left open. Same plan as ``dropDuplicates(keys)`` (a partial aggregate per task, then one
+    shuffle on the keys), written as an aggregate of the whole row so later set operations on the
+    result plan correctly.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.groupBy(*keys).agg(F.any_value(row).alias("_row")).select("_row.*")
+
+
 def labelled_total(df: DataFrame, value: str, label: str = "total") -> DataFrame:
     """One row: ``label`` and the sum of the present values of ``value`` (0.0 when none)."""
     return df.agg(F.lit(label).alias("label"), sum_or_zero(value).alias("amount"))

@@ -26,7 +26,12 @@ from kestrel.functions.text import (
     split_fields,
     trim_blanks,
 )
-from kestrel.operators.aggregates import distinct_values, labelled_total, sum_or_zero
+from kestrel.operators.aggregates import (
+    distinct_values,
+    labelled_total,
+    one_row_per_key,
+    sum_or_zero,
+)
 from kestrel.operators.ordering import top_k
 from kestrel.operators.sets import except_distinct, intersect_distinct, union_all
 from kestrel.sources.catalog import read_catalog_table
@@ -221,7 +226,7 @@ def read_quarantine(spark: SparkSession, quarantine_folder: str) -> DataFrame:
 
 def deal_records_dedup(deals: DataFrame) -> DataFrame:
     """One row per deal id; rows sharing a deal id are copies of one load, so any one is kept."""
-    return deals.dropDuplicates(["deal_id"])
+    return one_row_per_key(deals, ["deal_id"])
 
 
 def deals_per_user(deals: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators.aggregates import sorted_values
+from kestrel.operators.aggregates import one_row_per_key, sorted_values
 from kestrel.operators.ordering import top_k
 from kestrel.operators.sampling import (
     random_split_column,
@@ -107,7 +107,7 @@ def distinct_students(students: DataFrame) -> DataFrame:
 
 def one_student_per_age(students: DataFrame) -> DataFrame:
     """One whole student row per age, null ages forming one group."""
-    return students.select("name", "age", "gpa").dropDuplicates(["age"])
+    return one_row_per_key(students.select("name", "age", "gpa"), ["age"])
 
 
 def top_students_by_gpa(students: DataFrame, k: int = 10) -> DataFrame:

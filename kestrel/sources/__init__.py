@@ -12,6 +12,7 @@ from kestrel.sources.files import (
     read_table,
     read_text_folder,
     read_tsv_with_schema,
+    write_csv,
     write_json_lines,
     write_parquet,
     write_partitioned,
@@ -32,6 +33,7 @@ __all__ = [
     "read_tsv_with_schema",
     "replace_jdbc_table",
     "save_managed_table",
+    "write_csv",
     "write_json_lines",
     "write_parquet",
     "write_partitioned",

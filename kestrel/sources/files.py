@@ -104,6 +104,27 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def write_csv(
+    df: DataFrame,
+    path: str,
+    header: bool = True,
+    sep: str = ",",
+    null_value: str | None = None,
+    mode: str = "error",
+) -> None:
+    """Write delimited text with values exactly as they are: Spark's CSV writer trims leading and
+    trailing white space by default, which is turned off here. Nulls are empty fields, or
+    ``null_value`` when given (so that empty text stays apart from null)."""
+    writer = (
+        df.write.mode(mode)
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+    )
+    if null_value is not None:
+        writer = writer.option("nullValue", null_value)
+    writer.csv(path, header=header, sep=sep)
+
+
 def write_json_lines(df: DataFrame, path: str, mode: str = "error") -> None:
     """Write one JSON object per row; with the default mode an existing target is an error and is
     left untouched. Null columns are left out of an object."""
