@@ -39,11 +39,11 @@ def pm_export_parquet(
 
 
 def pm_partitioned_export(
-    hourly: DataFrame, target: str, files_per_partition: int = 4
+    hourly: DataFrame, target: str, rows_per_file: int = 2_000_000
 ) -> DataFrame:
     """Write the readings with one folder per year and, inside it, one per month; read the root
     back with ``year`` and ``month`` recovered from the folder names."""
-    write_partitioned(hourly, target, ["year", "month"], files_per_partition=files_per_partition)
+    write_partitioned(hourly, target, ["year", "month"], rows_per_file=rows_per_file)
     return read_parquet(hourly.sparkSession, target).select(*HOURLY_COLUMNS)
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kestrel.operators.joins import broadcast_if_small
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Table ``name`` of a folder holding one Parquet file or folder per table."""
@@ -135,25 +137,39 @@ def write_partitioned(
     df: DataFrame,
     path: str,
     partition_cols: Sequence[str],
-    files_per_partition: int = 1,
+    rows_per_file: int = 2_000_000,
     mode: str = "overwrite",
-    max_records_per_file: int = 5_000_000,
+    max_folders: int = 100_000,
 ) -> None:
     """Write Parquet with one sub-folder per value combination of ``partition_cols``.
 
-    Rows are first shuffled on the partition columns plus a deterministic spread of
-    ``files_per_partition`` buckets, so each folder gets a bounded number of files instead of one
-    small file per task; a value that holds a large share of the rows is spread over several tasks
-    and files rather than one. The spread is a hash of the row, so a retried task writes the same
-    rows.
+    Each folder gets about ``rows / rows_per_file`` files, however skewed the folders are: rows are
+    counted per folder first (a scan of the partition columns only), then every row is shuffled to
+    one of its folder's buckets, chosen by a hash of the whole row so that a retried task sends the
+    same rows to the same bucket. A folder that holds a third of the data is written by a third of
+    the tasks, and a small folder by one, so there is neither one giant task nor a flood of tiny
+    files. The per-folder bucket counts are broadcast only when there are at most
+    ``max_folders`` folders.
     """
-    keys: list[Column] = [F.col(c) for c in partition_cols]
-    if files_per_partition > 1:
-        keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition)))
+    keys = list(partition_cols)
+    sizes = df.groupBy(*keys).agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)))
+        .cast("int")
+        .alias("_buckets")
+    )
+    sizes = broadcast_if_small(sizes.select(*[F.col(c).alias(f"_k_{c}") for c in keys], "_buckets"),
+                               max_folders)
+    cond = None
+    for c in keys:
+        eq = df[c].eqNullSafe(sizes[f"_k_{c}"])
+        cond = eq if cond is None else cond & eq
+    bucketed = df.join(sizes, cond, "inner")
+    bucket = F.pmod(F.xxhash64(*[df[c] for c in df.columns]), F.col("_buckets"))
     (
-        df.repartition(*keys)
+        bucketed.repartition(*[df[c] for c in keys], bucket)
+        .select(*df.columns)
         .write.mode(mode)
-        .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy(*partition_cols)
+        .option("maxRecordsPerFile", rows_per_file)
+        .partitionBy(*keys)
         .parquet(path)
     )

@@ -59,3 +59,21 @@ def test_infer_types(spark, sf001, hourly, tmp_path):
     back = exports.pm_infer_types(spark, csv)
     assert [t for _, t in back.dtypes] == [t for _, t in hourly.dtypes]
     assert_same(back, duck(sf001), exports.PM_INFER_TYPES_SQL)
+
+
+def test_partitioned_writer_spreads_large_folders(spark, tmp_path):
+    from kestrel.sources.files import write_partitioned
+
+    hot = spark.range(1000).select(F.lit("hot").alias("k"), "id")
+    cold = spark.range(5).select(F.lit("cold").alias("k"), "id")
+    missing = spark.range(3).select(F.lit(None).cast("string").alias("k"), "id")
+    target = tmp_path / "parts"
+    write_partitioned(hot.union(cold).union(missing), str(target), ["k"], rows_per_file=100)
+
+    def files(folder):
+        return [p for p in (target / folder).iterdir() if p.name.endswith(".parquet")]
+
+    assert len(files("k=hot")) >= 10
+    assert len(files("k=cold")) == 1
+    back = spark.read.parquet(str(target))
+    assert back.count() == 1008 and back.where("k IS NULL").count() == 3
