@@ -33,3 +33,36 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the checkpoint root, named after ``label``."""
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+# Target size of one shuffle partition after adaptive coalescing, and of one file split.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes`` on ``total_cores`` task slots.
+
+    The shuffle starts with enough partitions that none exceeds ``PARTITION_BYTES`` even before
+    partial aggregation, and adaptive execution coalesces small ones and splits skewed join
+    partitions at run time. Streaming state goes to RocksDB, which keeps large key counts (users,
+    words) off the JVM heap.
+    """
+    wanted = -(-input_bytes // PARTITION_BYTES)
+    partitions = max(2 * total_cores, min(wanted, 200_000))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Set runtime SQL settings on an existing session (before its jobs or streams start)."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)

@@ -155,3 +155,13 @@ def test_scratch_paths(spark):
     root = checkpoint_root(spark)
     a, b = scratch_path(spark, "x"), scratch_path(spark, "x")
     assert a != b and a.startswith(root.rstrip("/"))
+
+
+def test_scale_settings():
+    from kestrel.session import scale_settings
+
+    small = scale_settings(10 * 1024**2, 8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    big = scale_settings(100 * 1024**4, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 200_000  # capped; coalesced at run time
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
