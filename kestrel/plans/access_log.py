@@ -8,7 +8,7 @@ lines included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.cleaning import not_empty
@@ -48,6 +48,44 @@ def distinct_ip_set(log: DataFrame) -> DataFrame:
     return distinct.agg(F.sort_array(F.collect_list("ip")).alias("ips"))
 
 
+# The status code and byte count that follow the quoted request, and the bracketed request time.
+STATUS_PATTERN = r'\] "[^"]*" ([0-9]{3}) ([0-9]+|-)'
+TIME_PATTERN = r"\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\]"
+TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
+
+
+def log_status_counts(log: DataFrame) -> DataFrame:
+    """Requests and bytes sent per HTTP status code. Lines without a complete status field
+    (truncated, empty) are one group with a null status; a byte count of ``-`` adds nothing."""
+    status = F.regexp_extract(F.col("value"), STATUS_PATTERN, 1)
+    sent = F.regexp_extract(F.col("value"), STATUS_PATTERN, 2)
+    return log.select(
+        F.when(status != "", status.cast("int")).alias("status"),
+        F.when(sent.rlike("^[0-9]+$"), sent.cast("bigint")).alias("sent"),
+    ).groupBy("status").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.coalesce(F.sum("sent"), F.lit(0)).cast("bigint").alias("bytes"),
+    )
+
+
+def request_hour(line: Column) -> Column:
+    """Start of the UTC hour of a line's request time; null when the line has no readable time.
+    Computed on epoch seconds, so it does not depend on the session time zone."""
+    stamp = F.regexp_extract(line, TIME_PATTERN, 1)
+    ts = F.when(stamp != "", F.try_to_timestamp(stamp, F.lit(TIME_FORMAT)))
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
+def log_hourly_hits(log: DataFrame) -> DataFrame:
+    """Per UTC hour of the request time: requests, and distinct client addresses (non-empty first
+    tokens). Lines without a readable time form one group with a null hour."""
+    ip = first_token(F.col("value"))
+    rows = log.select(request_hour(F.col("value")).alias("hour"), F.when(ip != "", ip).alias("ip"))
+    return rows.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_distinct("ip").alias("clients")
+    )
+
+
 def top_ips_job(spark: SparkSession, log_folder: str) -> DataFrame:
     """The ten busiest addresses over every text file of ``log_folder``."""
     return top_ips(read_text_folder(spark, log_folder, line_sep="\n"))
@@ -65,6 +103,14 @@ def distinct_ip_set_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_ip_set(read_table(spark, tables_dir, "access_log"))
 
 
+def log_status_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return log_status_counts(read_table(spark, tables_dir, "access_log"))
+
+
+def log_hourly_hits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return log_hourly_hits(read_table(spark, tables_dir, "access_log"))
+
+
 # Reference SQL (DuckDB dialect).
 IP_COUNTS_SQL = """
 SELECT ip, count(*)::BIGINT AS hits
@@ -86,3 +132,24 @@ SELECT * FROM (
 DISTINCT_IP_SET_SQL = f"""
 SELECT coalesce(list_sort(list(ip)), []::VARCHAR[]) AS ips FROM ({IP_COUNTS_SQL})
 """
+
+LOG_STATUS_COUNTS_SQL = """
+SELECT CASE WHEN s <> '' THEN CAST(s AS INTEGER) END AS status, count(*)::BIGINT AS requests,
+       coalesce(sum(CASE WHEN regexp_full_match(b, '[0-9]+') THEN CAST(b AS BIGINT) END), 0)::BIGINT
+           AS bytes
+FROM (SELECT regexp_extract(value, '\\] "[^"]*" ([0-9]{3}) ([0-9]+|-)', 1) AS s,
+             regexp_extract(value, '\\] "[^"]*" ([0-9]{3}) ([0-9]+|-)', 2) AS b
+      FROM access_log)
+GROUP BY 1
+"""
+
+LOG_HOURLY_HITS_SQL = """
+SELECT to_timestamp(floor(epoch(ts) / 3600) * 3600) AS hour, count(*)::BIGINT AS requests,
+       count(DISTINCT ip)::BIGINT AS clients
+FROM (SELECT try_strptime(nullif(regexp_extract(value,
+                 '\\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\\]', 1),
+                 ''), '%d/%b/%Y:%H:%M:%S %z') AS ts,
+             nullif(split_part(value, ' ', 1), '') AS ip
+      FROM access_log)
+GROUP BY 1
+"""

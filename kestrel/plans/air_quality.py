@@ -71,6 +71,18 @@ def pm_valid_counts_job(spark: SparkSession, export_path: str) -> DataFrame:
     return pm_valid_counts(read_csv_header(spark, export_path))
 
 
+def pm_city_monthly_avg(hourly: DataFrame) -> DataFrame:
+    """Per city and (year, month): hours on record, valid Dongsi readings (integer text; NA in any
+    case, empty and null are missing) and their mean."""
+    reading = F.col("PM_Dongsi")
+    value = F.when(is_integer_text(reading), reading.try_cast("int"))
+    return hourly.groupBy("city_code", "year", "month").agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.count(value).alias("readings"),
+        F.avg(value).alias("pm_avg"),
+    )
+
+
 def pm_clean_readings(hourly: DataFrame) -> DataFrame:
     """The Dongsi reading as a number: ``NA`` becomes NaN, number text its value, all else null."""
     return hourly.select(
@@ -209,6 +221,10 @@ def _sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "pm_sources")
 
 
+def pm_city_monthly_avg_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pm_city_monthly_avg(_hourly(spark, tables_dir))
+
+
 def pm_clean_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pm_clean_readings(_hourly(spark, tables_dir))
 
@@ -376,3 +392,13 @@ FROM ({_VALID_SOURCES_SQL}) GROUP BY CUBE (source, year)
 """
 
 PM_GROUPING_SETS_SQL = PM_CUBE_AVG_SQL
+
+PM_CITY_MONTHLY_AVG_SQL = """
+SELECT city_code, year, month, count(*)::BIGINT AS hours, count(v)::BIGINT AS readings,
+       avg(v) AS pm_avg
+FROM (SELECT city_code, year, month,
+             CASE WHEN regexp_full_match(PM_Dongsi, '[+-]?[0-9]+')
+                  THEN TRY_CAST(PM_Dongsi AS INTEGER) END AS v
+      FROM pm_hourly)
+GROUP BY city_code, year, month
+"""

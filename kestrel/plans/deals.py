@@ -229,6 +229,20 @@ def deal_records_dedup(deals: DataFrame) -> DataFrame:
     return one_row_per_key(deals, ["deal_id"])
 
 
+def deal_daily_totals(deals: DataFrame) -> DataFrame:
+    """Per UTC day of ``deal_time``: deals, income and expenditure, counting each deal id once
+    (repeated loads removed first); late rows count on their own day. The day is computed on
+    epoch seconds, so it does not depend on the session time zone."""
+    unique = deal_records_dedup(deals)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("deal_time") / 86400).cast("int"))
+    t, a = F.col("c_type"), F.col("c_amount")
+    return unique.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("deals"),
+        sum_or_zero(a, t.isin(*INCOME_TYPES)).alias("income"),
+        sum_or_zero(a, t.isin(*EXPEND_TYPES)).alias("expend"),
+    )
+
+
 def deals_per_user(deals: DataFrame) -> DataFrame:
     """Deals per initiating user, null being one user; shows which keys are skewed."""
     return deals.groupBy("c_id").agg(F.count(F.lit(1)).alias("deals"))
@@ -347,6 +361,10 @@ def deal_records_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deal_records_dedup(_records(spark, tables_dir))
 
 
+def deal_daily_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deal_daily_totals(_records(spark, tables_dir))
+
+
 def deals_per_user_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deals_per_user(_records(spark, tables_dir))
 
@@ -502,3 +520,12 @@ DEALS_FROM_INITIATORS_ONLY_SQL = """
 SELECT d.c_id AS user_id FROM deal_records d
 WHERE NOT EXISTS (SELECT 1 FROM deal_records f WHERE f.c_friend_id IS NOT DISTINCT FROM d.c_id)
 """
+
+DEAL_DAILY_TOTALS_SQL = f"""
+SELECT CAST(deal_time AS DATE) AS day, count(*)::BIGINT AS deals,
+       coalesce(sum(CASE WHEN c_type IN (1, 3) AND NOT isnan(c_amount) THEN c_amount END), 0.0)
+           AS income,
+       coalesce(sum(CASE WHEN c_type IN (2, 4) AND NOT isnan(c_amount) THEN c_amount END), 0.0)
+           AS expend
+FROM ({DEDUPLICATED_DEALS_SQL}) GROUP BY 1
+"""

@@ -179,3 +179,23 @@ def test_report_does_not_depend_on_partitioning(spark, sf001):
     many = deals.deal_summary_table(src.repartition(13)).collect()[0]
     assert one.total_deals == many.total_deals and one.total_users == many.total_users
     assert one.total_income == pytest.approx(many.total_income, rel=1e-12)
+
+
+def test_daily_totals_count_each_deal_once(spark):
+    import datetime as dt
+
+    rows = [(1, "a", "b", 1, 10.0, dt.datetime(2026, 1, 1, 23, 59)),
+            (1, "a", "b", 1, 10.0, dt.datetime(2026, 1, 1, 23, 59)),  # loaded twice
+            (2, "a", "b", 2, 4.0, dt.datetime(2026, 1, 2, 0, 1)),
+            (3, "c", "d", 4, float("nan"), dt.datetime(2026, 1, 2, 5, 0))]
+    df = spark.createDataFrame(rows, DEAL_RECORD)
+    got = {str(r.day): (r.deals, r.income, r.expend) for r in
+           deals.deal_daily_totals(df).collect()}
+    assert got == {"2026-01-01": (1, 10.0, 0.0), "2026-01-02": (2, 0.0, 4.0)}
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_daily_totals_match_reference(spark, data_root, which):
+    tables = f"{data_root}/{which}"
+    got = deals.deal_daily_totals(read_table(spark, tables, "deal_records"))
+    assert_same(got, duck(tables), deals.DEAL_DAILY_TOTALS_SQL)

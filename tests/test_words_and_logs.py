@@ -91,3 +91,30 @@ def test_text_folder_round_trip(spark, sf001, tmp_path):
     back = read_text_folder(spark, str(tmp_path / "log"), line_sep="\n")
     assert back.count() == table.count()
     assert access_log.top_ips(back).collect() == access_log.top_ips(table).collect()
+
+
+def test_status_and_hourly_reports(spark):
+    # Made-up access-log lines: complete, truncated, dash byte count, other time zones.
+    values = [
+        '10.0.0.1 - - [01/Jan/2026:08:15:00 +0800] "GET /a HTTP/1.1" 200 100 "-" "x"',
+        '10.0.0.2 - - [01/Jan/2026:08:59:59 +0800] "GET /b HTTP/1.1" 200 - "-" "x"',
+        '10.0.0.1 - - [01/Jan/2026:00:30:00 +0000] "POST /c HTTP/1.1" 404 7 "-" "x"',
+        ' 10.0.0.3 - - [01/Jan/2026:09:00:00 +0800] "GET /d HTTP/1.1" 500 1 "-" "x"',
+        '10.0.0.4 - - [01/Jan/2026:09:00:00 +0800]',
+        "",
+    ]
+    log = lines(spark, values)
+    status = {r.status: (r.requests, r.bytes) for r in access_log.log_status_counts(log).collect()}
+    assert status == {200: (2, 100), 404: (1, 7), 500: (1, 1), None: (2, 0)}
+    hours = {str(r.hour): (r.requests, r.clients) for r in
+             access_log.log_hourly_hits(log).collect()}
+    assert hours == {"2026-01-01 00:00:00": (3, 2), "2026-01-01 01:00:00": (2, 1),
+                     "None": (1, 0)}
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_log_reports_match_reference(spark, data_root, which):
+    tables = f"{data_root}/{which}"
+    log, con = read_table(spark, tables, "access_log"), duck(tables)
+    assert_same(access_log.log_status_counts(log), con, access_log.LOG_STATUS_COUNTS_SQL)
+    assert_same(access_log.log_hourly_hits(log), con, access_log.LOG_HOURLY_HITS_SQL)
