@@ -3,6 +3,11 @@
 For left ``[1, 1, 2, 2, null]`` and right ``[2, null]``: ``except_distinct`` gives ``[1]``,
 ``subtract_keep_duplicates`` gives ``[1, 1]`` and Spark's ``exceptAll`` would give ``[1, 1, 2]``.
 Nulls compare equal in all of them.
+
+Spark rewrites ``intersect`` and ``subtract`` into a semi or anti join against the right input as
+it is, so a value that fills a third of the right side lands in one join task, and the planner
+cannot split the right side of those joins. Here both inputs are de-duplicated first (a partial
+aggregate on every task), so the join only ever sees distinct values.
 """
 
 from __future__ import annotations
@@ -22,14 +27,20 @@ def union_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.union(right).distinct()
 
 
+def _null_safe_match(left: DataFrame, right: DataFrame):
+    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in left.columns])
+
+
 def intersect_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Distinct rows found in both."""
-    return left.intersect(right)
+    """Distinct rows found in both, matched by position."""
+    l, r = left.distinct(), right.toDF(*left.columns).distinct()
+    return l.join(r, _null_safe_match(l, r), "left_semi")
 
 
 def except_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Distinct left rows absent from the right."""
-    return left.subtract(right)
+    """Distinct left rows absent from the right, matched by position."""
+    l, r = left.distinct(), right.toDF(*left.columns).distinct()
+    return l.join(r, _null_safe_match(l, r), "left_anti")
 
 
 def subtract_keep_duplicates(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -39,5 +50,4 @@ def subtract_keep_duplicates(left: DataFrame, right: DataFrame) -> DataFrame:
     execution and never multiplied.
     """
     r = right.toDF(*left.columns).distinct()
-    cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(r[c]) for c in left.columns])
-    return left.join(r, cond, "left_anti")
+    return left.join(r, _null_safe_match(left, r), "left_anti")
