@@ -111,7 +111,7 @@ def log_hourly_hits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_hourly_hits(read_table(spark, tables_dir, "access_log"))
 
 
-# Reference SQL (DuckDB dialect).
+# Expected-result SQL (DuckDB dialect).
 IP_COUNTS_SQL = """
 SELECT ip, count(*)::BIGINT AS hits
 FROM (SELECT split_part(value, ' ', 1) AS ip FROM access_log) WHERE ip <> '' GROUP BY ip

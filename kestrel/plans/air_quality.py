@@ -282,7 +282,7 @@ def pm_grouping_sets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the raw tables.
+# Expected-result SQL (DuckDB dialect) over the raw tables.
 # --------------------------------------------------------------------------------------------
 
 _VALID_SOURCES_SQL = "SELECT * FROM pm_sources WHERE pm IS NOT NULL AND NOT isnan(pm)"

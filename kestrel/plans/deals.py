@@ -414,7 +414,7 @@ def deals_from_initiators_only_job(spark: SparkSession, tables_dir: str) -> Data
 
 
 # --------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the raw tables, stating what each report returns.
+# Expected-result SQL (DuckDB dialect) over the raw tables, stating what each report returns.
 # Tests run it on DuckDB and compare the Spark jobs with it.
 # --------------------------------------------------------------------------------------------
 

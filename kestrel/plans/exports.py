@@ -73,7 +73,7 @@ def pm_infer_types(spark: SparkSession, export_path: str) -> DataFrame:
     return read_csv_inferred(spark, export_path).select(*HOURLY_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect): each export reads back exactly the rows it was given.
+# Expected-result SQL (DuckDB dialect): each export reads back exactly the rows it was given.
 PM_EXPORT_PARQUET_SQL = "SELECT * FROM pm_hourly"
 PM_PARTITIONED_EXPORT_SQL = "SELECT * FROM pm_hourly"
 # Empty text is an empty field in the export, so it reads back as null.

@@ -170,7 +170,7 @@ def name_matches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# Expected-result SQL (DuckDB dialect).
 # --------------------------------------------------------------------------------------------
 
 _PAIR_COLUMNS = ("r.id AS resident_id, r.name AS resident_name, r.city_id, "

@@ -236,7 +236,7 @@ def student_random_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# Expected-result SQL (DuckDB dialect).
 # --------------------------------------------------------------------------------------------
 
 STUDENTS_OLDER_THAN_50_SQL = "SELECT name, age, gpa FROM students WHERE age > 50"

@@ -82,7 +82,7 @@ def turnover_mean_by_town_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return turnover_mean_by_town(_turnover(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect).
+# Expected-result SQL (DuckDB dialect).
 TURNOVER_ROLLUP_SQL = """
 SELECT city, year, CAST(grouping(city, year) AS INTEGER) AS grouping_id,
        sum(amount)::BIGINT AS amount

@@ -135,7 +135,7 @@ def test_approximate_users_within_bounds(spark, data_root, which):
         assert abs(approx - exact) <= 5
 
 
-REFERENCE = [
+EXPECTED = [
     ("deal_summary", deals.deal_summary, "deal_lines", deals.DEAL_SUMMARY_SQL),
     ("deal_summary_table", deals.deal_summary_table, "deal_records",
      deals.DEAL_SUMMARY_TABLE_SQL),
@@ -158,8 +158,8 @@ REFERENCE = [
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name,job,table,sql", REFERENCE, ids=[r[0] for r in REFERENCE])
-def test_matches_reference_sql(spark, data_root, which, name, job, table, sql):
+@pytest.mark.parametrize("name,job,table,sql", EXPECTED, ids=[r[0] for r in EXPECTED])
+def test_matches_expected_sql(spark, data_root, which, name, job, table, sql):
     tables = f"{data_root}/{which}"
     assert_same(job(read_table(spark, tables, table)), duck(tables), sql)
 
@@ -195,7 +195,7 @@ def test_daily_totals_count_each_deal_once(spark):
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_daily_totals_match_reference(spark, data_root, which):
+def test_daily_totals_match_expected_sql(spark, data_root, which):
     tables = f"{data_root}/{which}"
     got = deals.deal_daily_totals(read_table(spark, tables, "deal_records"))
     assert_same(got, duck(tables), deals.DEAL_DAILY_TOTALS_SQL)

@@ -83,7 +83,7 @@ def test_name_matches_multiplies_per_name(spark):
     assert got.count() == 5
 
 
-REFERENCE = [
+EXPECTED = [
     ("inner", lambda r, t: people.residents_join(r, t, "inner"), people.RESIDENTS_JOIN_INNER_SQL),
     ("left", lambda r, t: people.residents_join(r, t, "left"), people.RESIDENTS_JOIN_LEFT_SQL),
     ("right", lambda r, t: people.residents_join(r, t, "right"), people.RESIDENTS_JOIN_RIGHT_SQL),
@@ -98,15 +98,15 @@ REFERENCE = [
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name,job,sql", REFERENCE, ids=[r[0] for r in REFERENCE])
-def test_matches_reference_sql(spark, data_root, which, name, job, sql):
+@pytest.mark.parametrize("name,job,sql", EXPECTED, ids=[r[0] for r in EXPECTED])
+def test_matches_expected_sql(spark, data_root, which, name, job, sql):
     tables = f"{data_root}/{which}"
     r, t = read_table(spark, tables, "residents"), read_table(spark, tables, "towns")
     assert_same(job(r, t), duck(tables), sql)
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_name_matches_reference(spark, data_root, which):
+def test_name_matches_expected_sql(spark, data_root, which):
     tables = f"{data_root}/{which}"
     got = people.name_matches(read_table(spark, tables, "students"),
                               read_table(spark, tables, "residents"))

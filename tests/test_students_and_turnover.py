@@ -102,7 +102,7 @@ def test_to_database_and_back(spark, sf001, tmp_path):
     assert_same(back, duck(sf001), st.STUDENTS_YOUNGER_THAN_30_SQL)
 
 
-STUDENT_REFERENCE = [
+STUDENT_EXPECTED = [
     ("names_in_age_band", st.names_in_age_band, st.NAMES_IN_AGE_BAND_SQL, False),
     ("students_per_name", st.students_per_name, st.STUDENTS_PER_NAME_SQL, False),
     ("student_name_stats", st.student_name_stats, st.STUDENT_NAME_STATS_SQL, False),
@@ -117,9 +117,9 @@ STUDENT_REFERENCE = [
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name,job,sql,ordered", STUDENT_REFERENCE,
-                         ids=[r[0] for r in STUDENT_REFERENCE])
-def test_student_reports_match_reference(spark, data_root, which, name, job, sql, ordered):
+@pytest.mark.parametrize("name,job,sql,ordered", STUDENT_EXPECTED,
+                         ids=[r[0] for r in STUDENT_EXPECTED])
+def test_student_reports_match_expected_sql(spark, data_root, which, name, job, sql, ordered):
     tables = f"{data_root}/{which}"
     assert_same(job(read_table(spark, tables, "students")), duck(tables), sql, ordered)
 
@@ -173,7 +173,7 @@ def test_values_keep_nulls(spark):
     assert to.turnover_values(df).collect()[0].amounts == [1, 3, 3, None]
 
 
-TURNOVER_REFERENCE = [
+TURNOVER_EXPECTED = [
     ("turnover_rollup", to.turnover_rollup, to.TURNOVER_ROLLUP_SQL, True),
     ("turnover_fold", to.turnover_fold, to.TURNOVER_FOLD_SQL, False),
     ("turnover_scaled", to.turnover_scaled, to.TURNOVER_SCALED_SQL, False),
@@ -183,8 +183,8 @@ TURNOVER_REFERENCE = [
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name,job,sql,ordered", TURNOVER_REFERENCE,
-                         ids=[r[0] for r in TURNOVER_REFERENCE])
-def test_turnover_matches_reference(spark, data_root, which, name, job, sql, ordered):
+@pytest.mark.parametrize("name,job,sql,ordered", TURNOVER_EXPECTED,
+                         ids=[r[0] for r in TURNOVER_EXPECTED])
+def test_turnover_matches_expected_sql(spark, data_root, which, name, job, sql, ordered):
     tables = f"{data_root}/{which}"
     assert_same(job(read_table(spark, tables, "town_turnover")), duck(tables), sql, ordered)

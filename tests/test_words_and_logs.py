@@ -65,7 +65,7 @@ def test_top_ips_is_not_a_full_sort(spark, sf001):
     assert "TakeOrderedAndProject" in text
 
 
-REFERENCE = [
+EXPECTED = [
     ("word_count", words.word_count, "word_lines", words.WORD_COUNT_SQL, False),
     ("word_count_report", words.word_count_report, "word_lines", words.WORD_COUNT_REPORT_SQL,
      False),
@@ -79,8 +79,8 @@ REFERENCE = [
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name,job,table,sql,ordered", REFERENCE, ids=[r[0] for r in REFERENCE])
-def test_matches_reference_sql(spark, data_root, which, name, job, table, sql, ordered):
+@pytest.mark.parametrize("name,job,table,sql,ordered", EXPECTED, ids=[r[0] for r in EXPECTED])
+def test_matches_expected_sql(spark, data_root, which, name, job, table, sql, ordered):
     tables = f"{data_root}/{which}"
     assert_same(job(read_table(spark, tables, table)), duck(tables), sql, ordered=ordered)
 
@@ -113,7 +113,7 @@ def test_status_and_hourly_reports(spark):
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_log_reports_match_reference(spark, data_root, which):
+def test_log_reports_match_expected_sql(spark, data_root, which):
     tables = f"{data_root}/{which}"
     log, con = read_table(spark, tables, "access_log"), duck(tables)
     assert_same(access_log.log_status_counts(log), con, access_log.LOG_STATUS_COUNTS_SQL)
