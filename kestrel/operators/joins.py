@@ -46,8 +46,7 @@ def join_dimension(
     d = F.broadcast(dim) if small else dim
     cond = facts[fact_key] == d[dim_key]
     if how in ("inner", "left", "left_semi", "left_anti") or not small:
-        spark_how = {"right": "right", "full": "full"}.get(how, how)
-        return facts.join(d, cond, spark_how)
+        return facts.join(d, cond, how)
     if how not in ("right", "full"):
         raise ValueError(f"unknown join type {how!r}")
     streamed = facts.join(d, cond, "inner" if how == "right" else "left")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators.joins import broadcast_if_small, join_dimension
+from kestrel.operators.joins import broadcast_if_small, join_dimension, null_safe_join
 from kestrel.sources.files import read_table
 
 
@@ -106,12 +106,8 @@ def name_matches(students: DataFrame, residents: DataFrame) -> DataFrame:
     Both sides are shuffled on the name; adaptive execution splits a very common name's partition
     across tasks."""
     s = students.select("name", "age", "gpa")
-    r = residents.select(
-        F.col("name").alias("r_name"), F.col("id").alias("resident_id"), "city_id"
-    )
-    return s.join(r, s["name"].eqNullSafe(r["r_name"]), "inner").select(
-        "name", "age", "gpa", "resident_id", "city_id"
-    )
+    r = residents.select("name", F.col("id").alias("resident_id"), "city_id")
+    return null_safe_join(s, r, "name", "inner")
 
 
 # --------------------------------------------------------------------------------------------
