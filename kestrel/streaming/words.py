@@ -14,7 +14,11 @@ from kestrel.streaming.sinks import batch_writer, latest_snapshot, start_batches
 
 
 def start_word_count(
-    lines: DataFrame, target: str, checkpoint: str, available_now: bool = False
+    lines: DataFrame,
+    target: str,
+    checkpoint: str,
+    available_now: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Count words of a line stream; all counts are written after every micro-batch."""
     return start_batches(
@@ -23,6 +27,7 @@ def start_word_count(
         checkpoint,
         output_mode="complete",
         available_now=available_now,
+        state_partitions=state_partitions,
     )
 
 
