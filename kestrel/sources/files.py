@@ -1,8 +1,8 @@
 """File sources and sinks.
 
 Readers take a file or a folder; a folder is read whole, every file in it. Writers never remove
-anything themselves: replacing a folder's contents is Spark's ``overwrite`` save mode, and the
-``error`` mode refuses an existing target.
+anything themselves: they refuse an existing target by default (Spark's ``error`` save mode), and
+replace a folder's contents only when asked for ``overwrite``.
 """
 
 from __future__ import annotations
@@ -101,8 +101,9 @@ def read_json_lines(
     return spark.read.json(path, samplingRatio=sampling_ratio)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write Parquet; ``overwrite`` replaces what was in the folder."""
+def write_parquet(df: DataFrame, path: str, mode: str = "error") -> None:
+    """Write Parquet. By default an existing target is an error; ``overwrite`` replaces what was
+    in the folder."""
     df.write.mode(mode).parquet(path)
 
 
@@ -138,7 +139,7 @@ def write_partitioned(
     path: str,
     partition_cols: Sequence[str],
     rows_per_file: int = 2_000_000,
-    mode: str = "overwrite",
+    mode: str = "error",
     max_folders: int = 100_000,
 ) -> None:
     """Write Parquet with one sub-folder per value combination of ``partition_cols``.
