@@ -10,8 +10,8 @@ The package is organised by what a piece of code is for:
   rankings, air-quality reports, people and student tables, town takings).
 - ``kestrel.streaming``: the same transforms run continuously over topics and growing folders.
 
-Every operator is a plain function of DataFrames. None of them collects rows to the driver, prints or
-creates a session; the caller owns the SparkSession.
+Every operator is a plain function of DataFrames. None of them collects rows to the driver, prints
+or creates a session; the caller owns the SparkSession.
 """
 
 __version__ = "0.1.0"

@@ -46,7 +46,8 @@ def is_number_text(c: Column | str) -> Column:
 
 
 def sentinel_to_nan(c: Column | str, sentinel: str = "NA") -> Column:
-    """Text reading to double: the exact sentinel becomes NaN, number text its value, all else null."""
+    """Text reading to double: the exact sentinel becomes NaN, number text its value, anything
+    else null."""
     c = _col(c)
     return (
         F.when(c == sentinel, F.lit(float("nan")))

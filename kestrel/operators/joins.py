@@ -50,9 +50,10 @@ def join_dimension(
     if how not in ("right", "full"):
         raise ValueError(f"unknown join type {how!r}")
     streamed = facts.join(d, cond, "inner" if how == "right" else "left")
+    dim_keys = F.broadcast(dim.select(F.col(dim_key).alias("_d")))
     used = (
         facts.select(F.col(fact_key).alias("_k"))
-        .join(F.broadcast(dim.select(F.col(dim_key).alias("_d"))), F.col("_k") == F.col("_d"), "left_semi")
+        .join(dim_keys, F.col("_k") == F.col("_d"), "left_semi")
         .distinct()
     )
     unmatched = dim.join(F.broadcast(used), dim[dim_key] == used["_k"], "left_anti")

@@ -35,7 +35,8 @@ def random_split_column(
     df: DataFrame, weights: Sequence[float], seed: int, name: str = "split"
 ) -> DataFrame:
     """Label every row with a part number 0..len(weights)-1, drawn independently with probabilities
-    proportional to ``weights``. One pass: parts are disjoint and cover the input by construction."""
+    proportional to ``weights``. One pass: parts are disjoint and cover the input by
+    construction."""
     if not weights or any(w < 0 for w in weights) or sum(weights) <= 0:
         raise ValueError("weights must be non-negative with a positive sum")
     total = float(sum(weights))

@@ -66,8 +66,12 @@ def summarize_deals(
     rows = df.select(
         F.explode(
             F.array(
-                F.struct(user.alias("u"), F.lit(1).alias("d"), income.alias("i"), expend.alias("e")),
-                F.struct(friend.alias("u"), F.lit(0).alias("d"), none.alias("i"), none.alias("e")),
+                F.struct(
+                    user.alias("u"), F.lit(1).alias("d"), income.alias("i"), expend.alias("e")
+                ),
+                F.struct(
+                    friend.alias("u"), F.lit(0).alias("d"), none.alias("i"), none.alias("e")
+                ),
             )
         ).alias("r")
     ).select("r.*")

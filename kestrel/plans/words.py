@@ -50,8 +50,8 @@ def top_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_words(read_table(spark, tables_dir, "word_lines"))
 
 
-# Expected-result SQL (DuckDB dialect). Words: split at spaces after removing trailing spaces; an empty
-# line is one empty word and a line of spaces none.
+# Expected-result SQL (DuckDB dialect). Words: split at spaces after removing trailing spaces; an
+# empty line is one empty word and a line of spaces none.
 _WORDS_SQL = """
   SELECT unnest(CASE WHEN value = '' THEN ['']
                      WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]

@@ -19,7 +19,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    key = "spark.checkpoint.dir"
+    configured = spark.conf.get(key, None) or sc.getConf().get(key)
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError(

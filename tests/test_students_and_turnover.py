@@ -97,8 +97,8 @@ def test_to_database_and_back(spark, sf001, tmp_path):
     tsv = str(tmp_path / "students")
     write_csv(read_table(spark, sf001, "students"), tsv, header=False, sep="\t", null_value="\\N")
     url = "jdbc:derby:memory:school_test;create=true"  # in-process database, no server
-    back = st.students_to_jdbc(spark, tsv, url, "YOUNG", driver="org.apache.derby.jdbc.EmbeddedDriver",
-                               null_value="\\N")
+    back = st.students_to_jdbc(spark, tsv, url, "YOUNG",
+                               driver="org.apache.derby.jdbc.EmbeddedDriver", null_value="\\N")
     assert_same(back, duck(sf001), st.STUDENTS_YOUNGER_THAN_30_SQL)
 
 
