@@ -526,7 +526,8 @@ WHERE NOT EXISTS (SELECT 1 FROM deal_records f WHERE f.c_friend_id IS NOT DISTIN
 """
 
 DEAL_DAILY_TOTALS_SQL = f"""
-SELECT CAST(deal_time AS DATE) AS day, count(*)::BIGINT AS deals,
+SELECT DATE '1970-01-01' + CAST(floor(epoch(deal_time) / 86400) AS INTEGER) AS day,
+       count(*)::BIGINT AS deals,
        coalesce(sum(CASE WHEN c_type IN (1, 3) AND NOT isnan(c_amount) THEN c_amount END), 0.0)
            AS income,
        coalesce(sum(CASE WHEN c_type IN (2, 4) AND NOT isnan(c_amount) THEN c_amount END), 0.0)
