@@ -199,3 +199,10 @@ def test_daily_totals_match_expected_sql(spark, data_root, which):
     tables = f"{data_root}/{which}"
     got = deals.deal_daily_totals(read_table(spark, tables, "deal_records"))
     assert_same(got, duck(tables), deals.DEAL_DAILY_TOTALS_SQL)
+
+
+def test_approximate_users_of_nothing(spark):
+    empty = spark.createDataFrame([], DEAL_RECORD)
+    assert deals.deal_users_approx(empty).collect()[0].approx_users == 0
+    nulls = records(spark, [(None, None, 1, 1.0)])
+    assert deals.deal_users_approx(nulls).collect()[0].approx_users == 0
