@@ -202,6 +202,11 @@ def write_parsed_deals(lines: DataFrame, target: str, mode: str = "error") -> tu
 
     Valid rows land in ``target/outcome=valid`` and rejected lines, with their reason, in
     ``target/outcome=quarantine``. Returns the two folder paths.
+
+    Nothing is shuffled: every input task writes its own valid and rejected rows, so the
+    quarantine holds one small file per task that saw a rejected line. Re-reading the input to
+    write the rejects separately would cost a second full scan; if the quarantine is read often,
+    compact it instead (it is small).
     """
     classified = classify_deal_lines(lines).withColumn(
         "outcome", F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")
