@@ -188,3 +188,19 @@ TURNOVER_EXPECTED = [
 def test_turnover_matches_expected_sql(spark, data_root, which, name, job, sql, ordered):
     tables = f"{data_root}/{which}"
     assert_same(job(read_table(spark, tables, "town_turnover")), duck(tables), sql, ordered)
+
+
+def test_database_round_trip_by_ranges(spark):
+    from kestrel.sources.jdbc import read_jdbc_table, replace_jdbc_table
+
+    url = "jdbc:derby:memory:ranges_test;create=true"  # in-process database, no server
+    drv = "org.apache.derby.jdbc.EmbeddedDriver"
+    rows = spark.range(1000).selectExpr("id", "cast(id % 7 as int) AS v")
+    replace_jdbc_table(rows, url, "NUMBERS", driver=drv)
+    replace_jdbc_table(rows.where("id < 500"), url, "NUMBERS", driver=drv)  # replaces contents
+    back = read_jdbc_table(spark, url, "NUMBERS", driver=drv, partition_column="ID",
+                           lower_bound=0, upper_bound=500, num_partitions=4)
+    assert back.rdd.getNumPartitions() == 4
+    assert back.count() == 500
+    with pytest.raises(ValueError):
+        read_jdbc_table(spark, url, "NUMBERS", driver=drv, partition_column="ID")
