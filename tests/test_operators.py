@@ -165,3 +165,24 @@ def test_scale_settings():
     big = scale_settings(100 * 1024**4, 8000)
     assert int(big["spark.sql.shuffle.partitions"]) == 200_000  # capped; coalesced at run time
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_bucketed_tables_join_without_shuffle(spark, tmp_path):
+    from kestrel.sources.catalog import read_catalog_table, save_managed_table
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS bucket_test LOCATION '{tmp_path / 'db'}'")
+    a = spark.range(1000).selectExpr("id % 100 AS k", "id AS a")
+    b = spark.range(300).selectExpr("id % 100 AS k", "id AS b")
+    save_managed_table(a, "bucket_test", "a", buckets=8, bucket_by=["k"])
+    save_managed_table(b, "bucket_test", "b", buckets=8, bucket_by=["k"])
+    left, right = read_catalog_table(spark, "bucket_test", "a"), read_catalog_table(
+        spark, "bucket_test", "b")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = left.join(right, "k")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan
+        assert joined.count() == 1000 * 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
