@@ -14,18 +14,27 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, registering one in local mode when none is set."""
-    sc = spark.sparkContext
+    """Return the session's checkpoint folder, registering one in local mode when none is set.
+
+    On a Spark Connect session (which has no SparkContext) the ``spark.checkpoint.dir`` setting
+    is required.
+    """
+    key = "spark.checkpoint.dir"
+    unset = f"{key} is not set; point it at a folder every executor can reach"
+    try:
+        sc = spark.sparkContext
+    except Exception as err:  # Spark Connect: the server owns the context
+        configured = spark.conf.get(key, None)
+        if configured:
+            return configured
+        raise RuntimeError(unset) from err
     current = sc.getCheckpointDir()
     if current:
         return current
-    key = "spark.checkpoint.dir"
     configured = spark.conf.get(key, None) or sc.getConf().get(key)
     if not configured:
         if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-            )
+            raise RuntimeError(unset)
         configured = tempfile.mkdtemp(prefix="kestrel-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
