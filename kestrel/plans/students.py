@@ -147,22 +147,26 @@ def students_conform_schema(students: DataFrame) -> DataFrame:
 
 
 def student_sample(students: DataFrame, fraction: float = 0.4, seed: int = DEFAULT_SEED):
+    """Each student row kept independently with probability ``fraction``."""
     return sample_bernoulli(students, fraction, seed)
 
 
 def student_sample_replacement(
     students: DataFrame, fraction: float = 0.6, seed: int = DEFAULT_SEED
 ) -> DataFrame:
+    """Each student row repeated a Poisson(``fraction``) number of times."""
     return sample_with_replacement(students, fraction, seed)
 
 
 def student_sample_exact(students: DataFrame, n: int = 10, seed: int = DEFAULT_SEED):
+    """Exactly ``min(n, rows)`` student rows chosen uniformly without replacement."""
     return sample_exact(students, n, seed)
 
 
 def student_random_split(
     students: DataFrame, weights: Sequence[float] = (5, 2, 3), seed: int = DEFAULT_SEED
 ) -> DataFrame:
+    """Every student row labelled with a random part 0, 1 or 2, weighted 5:2:3."""
     return random_split_column(students, weights, seed, "split")
 
 
