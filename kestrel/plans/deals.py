@@ -103,14 +103,21 @@ def unreadable_amount(parsed: DataFrame) -> Column:
     return F.col("c_type").isin(*INCOME_TYPES, *EXPEND_TYPES) & F.col("c_amount").isNull()
 
 
-def deal_summary(lines: DataFrame, observation: Observation | None = None) -> DataFrame:
+def deal_summary(
+    lines: DataFrame, observation: Observation | None = None, strict: bool = False
+) -> DataFrame:
     """The deal report over tab-separated deal lines (column ``value``).
 
     Every line is a deal, blank and repeated lines included. When ``observation`` is given it
     collects ``unreadable_amounts``, the number of typed lines whose amount cannot be read, in the
-    same pass as the report.
+    same pass as the report. With ``strict`` the job fails at the first such line instead.
     """
     parsed = deal_line_columns(lines)
+    if strict:
+        message = F.lit("income or expenditure line without a readable amount")
+        parsed = parsed.where(
+            F.when(unreadable_amount(parsed), F.raise_error(message)).otherwise(F.lit(True))
+        )
     if observation is not None:
         parsed = parsed.observe(
             observation,
@@ -179,13 +186,17 @@ def classify_deal_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_deal_lines(lines: DataFrame) -> DataFrame:
-    """The valid deal lines as typed rows, repeated lines kept."""
-    return (
-        classify_deal_lines(lines)
-        .where(F.col("reason").isNull())
-        .select("c_id", "c_friend_id", "c_type", "deal_ref", "c_amount")
-    )
+def parse_deal_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """The valid deal lines as typed rows, repeated lines kept. Invalid lines are left out, or
+    with ``strict`` the job fails at the first one, naming the line and the reason."""
+    classified = classify_deal_lines(lines)
+    reason = F.col("reason")
+    if strict:
+        message = F.concat(F.lit("invalid deal line ("), reason, F.lit("): "), F.col("line"))
+        keep = F.when(reason.isNotNull(), F.raise_error(message)).otherwise(F.lit(True))
+    else:
+        keep = reason.isNull()
+    return classified.where(keep).select("c_id", "c_friend_id", "c_type", "deal_ref", "c_amount")
 
 
 def rejected_deal_lines(lines: DataFrame) -> DataFrame:

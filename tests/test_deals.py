@@ -206,3 +206,17 @@ def test_approximate_users_of_nothing(spark):
     assert deals.deal_users_approx(empty).collect()[0].approx_users == 0
     nulls = records(spark, [(None, None, 1, 1.0)])
     assert deals.deal_users_approx(nulls).collect()[0].approx_users == 0
+
+
+def test_strict_parsing_fails_on_the_first_bad_line(spark):
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    good = lines(spark, ["a\tb\t1\tr\t1.5", "a\tb\t7\tr\tx"])  # the bad amount is of type 7
+    assert deals.deal_summary(good, strict=True).collect()[0].total_deals == 2
+    one = deals.parse_deal_lines(lines(spark, ["a\tb\t1\tr\t1.5"]), strict=True)
+    assert len(one.collect()) == 1
+    with pytest.raises((PySparkException, Py4JJavaError), match="invalid deal line"):
+        deals.parse_deal_lines(good, strict=True).collect()
+    with pytest.raises((PySparkException, Py4JJavaError), match="readable amount"):
+        deals.deal_summary(lines(spark, ["a\tb\t2\tr\tx"]), strict=True).collect()
