@@ -250,13 +250,18 @@ def deal_records_dedup(deals: DataFrame) -> DataFrame:
 
 
 def deal_daily_totals(deals: DataFrame) -> DataFrame:
-    """Per UTC day of ``deal_time``: deals, income and expenditure, counting each deal id once
-    (repeated loads removed first); late rows count on their own day. The day is computed on
-    epoch seconds, so it does not depend on the session time zone."""
-    unique = deal_records_dedup(deals)
+    """Per UTC day of ``deal_time``: deals, income and expenditure, counting each deal id once;
+    late rows count on their own day. The day is computed on epoch seconds, so it does not depend
+    on the session time zone.
+
+    Rows sharing a deal id are copies of one load, so de-duplicating the four values the report
+    needs (id, day, type, amount) keeps one row per deal; only those fixed-width columns are
+    shuffled, and a deal id that is copied many times is reduced on every task first.
+    """
     day = F.date_from_unix_date(F.floor(F.unix_seconds("deal_time") / 86400).cast("int"))
+    unique = deals.select("deal_id", day.alias("day"), "c_type", "c_amount").distinct()
     t, a = F.col("c_type"), F.col("c_amount")
-    return unique.groupBy(day.alias("day")).agg(
+    return unique.groupBy("day").agg(
         F.count(F.lit(1)).alias("deals"),
         sum_or_zero(a, t.isin(*INCOME_TYPES)).alias("income"),
         sum_or_zero(a, t.isin(*EXPEND_TYPES)).alias("expend"),
