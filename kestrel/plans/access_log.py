@@ -81,8 +81,11 @@ def log_hourly_hits(log: DataFrame) -> DataFrame:
     tokens). Lines without a readable time form one group with a null hour."""
     ip = first_token(F.col("value"))
     rows = log.select(request_hour(F.col("value")).alias("hour"), F.when(ip != "", ip).alias("ip"))
-    return rows.groupBy("hour").agg(
-        F.count(F.lit(1)).alias("requests"), F.count_distinct("ip").alias("clients")
+    # Two plain aggregates instead of a distinct count next to a count, which Spark would plan by
+    # duplicating every row (Expand) before the first shuffle.
+    per_client = rows.groupBy("hour", "ip").agg(F.count(F.lit(1)).alias("n"))
+    return per_client.groupBy("hour").agg(
+        F.sum("n").alias("requests"), F.count("ip").alias("clients")
     )
 
 
