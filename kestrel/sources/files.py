@@ -153,24 +153,28 @@ def write_partitioned(
     ``max_folders`` folders.
     """
     keys = list(partition_cols)
-    sizes = df.groupBy(*keys).agg(
+    counted = df.groupBy(*keys).agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)))
         .cast("int")
         .alias("_buckets")
     )
-    sizes = broadcast_if_small(sizes.select(*[F.col(c).alias(f"_k_{c}") for c in keys], "_buckets"),
-                               max_folders)
-    cond = None
-    for c in keys:
-        eq = df[c].eqNullSafe(sizes[f"_k_{c}"])
-        cond = eq if cond is None else cond & eq
-    bucketed = df.join(sizes, cond, "inner")
-    bucket = F.pmod(F.xxhash64(*[df[c] for c in df.columns]), F.col("_buckets"))
-    (
-        bucketed.repartition(*[df[c] for c in keys], bucket)
-        .select(*df.columns)
-        .write.mode(mode)
-        .option("maxRecordsPerFile", rows_per_file)
-        .partitionBy(*keys)
-        .parquet(path)
-    )
+    # One row per folder, kept for the size check and the join so the input is counted once.
+    folders = counted.select(*[F.col(c).alias(f"_k_{c}") for c in keys], "_buckets").persist()
+    try:
+        sizes = broadcast_if_small(folders, max_folders)
+        cond = None
+        for c in keys:
+            eq = df[c].eqNullSafe(sizes[f"_k_{c}"])
+            cond = eq if cond is None else cond & eq
+        bucketed = df.join(sizes, cond, "inner")
+        bucket = F.pmod(F.xxhash64(*[df[c] for c in df.columns]), F.col("_buckets"))
+        (
+            bucketed.repartition(*[df[c] for c in keys], bucket)
+            .select(*df.columns)
+            .write.mode(mode)
+            .option("maxRecordsPerFile", rows_per_file)
+            .partitionBy(*keys)
+            .parquet(path)
+        )
+    finally:
+        folders.unpersist()
