@@ -40,9 +40,12 @@ from kestrel.sources.files import read_table, read_text_folder
 INCOME_TYPES = (1, 3)
 EXPEND_TYPES = (2, 4)
 
-# Log2 of the bucket count of the distinct-user sketch: 2^16 buckets give a relative standard
-# error of about 0.4% on large counts, while small counts stay in the sketch's exact list mode.
-USERS_SKETCH_LG_K = 16
+# Log2 of the nominal entries of the distinct-user sketch: a theta sketch keeps up to 2^14 hashes,
+# so it is exact below about 16k users and within about 1% (relative standard error) above.
+USERS_SKETCH_LG_K = 14
+
+# Sketches merged per group before the final merge: bounds what the last task receives.
+SKETCH_MERGE_FANOUT = 1024
 
 
 # --------------------------------------------------------------------------------------------
@@ -326,17 +329,23 @@ def deal_user_ids_all(deals: DataFrame) -> DataFrame:
     )
 
 
-def deal_users_approx(deals: DataFrame, lg_k: int = USERS_SKETCH_LG_K) -> DataFrame:
-    """Estimated number of distinct non-null users from a HyperLogLog sketch.
+def deal_users_approx(
+    deals: DataFrame, lg_k: int = USERS_SKETCH_LG_K, fanout: int = SKETCH_MERGE_FANOUT
+) -> DataFrame:
+    """Estimated number of distinct non-null users from a theta sketch.
 
-    Every task builds one sketch of its users and only the sketches are merged, so no user id is
-    shuffled. (Spark's ``approx_count_distinct`` at this precision spends most of its time
-    generating code for its very wide buffer; the sketch aggregate keeps a compact binary state.)
+    Every task builds one sketch of its users; no user id is shuffled. The sketches are merged in
+    two levels, first in ``fanout`` groups (by input task), then once more, so the last task
+    merges at most ``fanout`` sketches however many input tasks there are. A theta union keeps the
+    smallest hashes of all inputs, so the estimate does not depend on row order, repeats or how
+    the rows are partitioned (a HyperLogLog union's estimate can).
     """
     users = deals.select(F.explode(F.array("c_id", "c_friend_id")).alias("u"))
-    return users.agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("u", lg_k)).cast("bigint").alias("approx_users")
+    per_group = users.groupBy((F.spark_partition_id() % fanout).alias("_g")).agg(
+        F.theta_sketch_agg("u", lg_k).alias("_s")
     )
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("_s", lg_k))
+    return per_group.agg(F.coalesce(estimate, F.lit(0)).cast("bigint").alias("approx_users"))
 
 
 def deals_as_json(deals: DataFrame) -> DataFrame:

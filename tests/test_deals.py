@@ -220,3 +220,10 @@ def test_strict_parsing_fails_on_the_first_bad_line(spark):
         deals.parse_deal_lines(good, strict=True).collect()
     with pytest.raises((PySparkException, Py4JJavaError), match="readable amount"):
         deals.deal_summary(lines(spark, ["a\tb\t2\tr\tx"]), strict=True).collect()
+
+
+def test_approximate_users_do_not_depend_on_partitioning(spark, sf001):
+    src = read_table(spark, sf001, "deal_records")
+    counts = {deals.deal_users_approx(src.repartition(n)).collect()[0].approx_users
+              for n in (1, 4, 13)}
+    assert len(counts) == 1
