@@ -299,14 +299,12 @@ def user_balance(deals: DataFrame) -> DataFrame:
 
 
 def top_spenders(deals: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` users with the largest expenditure, ties by user id; ranked 1..k."""
-    a = F.col("c_amount")
+    """The ``k`` users with the largest expenditure, ties by user id; ranked 1..k. Users with
+    expenditure rows take part even when none of those rows has a usable amount (expend 0.0)."""
     spent = (
-        deals.where(
-            F.col("c_id").isNotNull() & F.col("c_type").isin(*EXPEND_TYPES) & is_valid_number(a)
-        )
+        deals.where(F.col("c_id").isNotNull() & F.col("c_type").isin(*EXPEND_TYPES))
         .groupBy("c_id")
-        .agg(F.sum(a).alias("expend"))
+        .agg(sum_or_zero("c_amount").alias("expend"))
     )
     return top_k(spent, [F.col("expend").desc(), F.col("c_id").asc()], k)
 
@@ -521,8 +519,8 @@ SELECT c_id, deals, income, expend, income - expend AS balance FROM (
 
 TOP_SPENDERS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY expend DESC, c_id) AS INTEGER) AS rank, c_id, expend
-FROM (SELECT c_id, sum(c_amount) AS expend FROM deal_records
-      WHERE c_id IS NOT NULL AND c_type IN (2, 4) AND NOT isnan(c_amount)
+FROM (SELECT c_id, coalesce(sum(CASE WHEN NOT isnan(c_amount) THEN c_amount END), 0.0) AS expend
+      FROM deal_records WHERE c_id IS NOT NULL AND c_type IN (2, 4)
       GROUP BY c_id)
 ORDER BY rank LIMIT 10
 """

@@ -103,7 +103,8 @@ def test_user_balance_and_top_spenders_ties(spark):
                          ("a", "x", 1, 3.0), ("d", "x", 1, 3.0), (None, "x", 2, 99.0),
                          ("e", "x", 2, float("nan"))])
     top = [tuple(r) for r in deals.top_spenders(df).collect()]
-    assert top == [(1, "c", 7.0), (2, "a", 5.0), (3, "b", 5.0)]
+    # e spends only a NaN amount: it has expenditure rows, so it takes part with 0.0.
+    assert top == [(1, "c", 7.0), (2, "a", 5.0), (3, "b", 5.0), (4, "e", 0.0)]
     bal = {r.c_id: (r.deals, r.income, r.expend, r.balance) for r in
            deals.user_balance(df).collect()}
     assert bal["a"] == (2, 3.0, 5.0, -2.0)
