@@ -41,7 +41,7 @@ def python_decimal(s):
 texts = st.text(alphabet=[" ", "a", "B", "\t", "é", "1", "-", ".", ",", "\r"], max_size=12)
 
 
-@settings(max_examples=20, deadline=None)
+@settings(max_examples=25, deadline=None, derandomize=True)
 @given(st.lists(texts, min_size=1, max_size=60))
 def test_word_split_matches_jvm_rule(spark, lines):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, v string")
@@ -59,7 +59,7 @@ numbers = st.one_of(
 )
 
 
-@settings(max_examples=20, deadline=None)
+@settings(max_examples=25, deadline=None, derandomize=True)
 @given(st.lists(numbers, min_size=1, max_size=60))
 def test_number_fields_match_rules(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
