@@ -44,7 +44,8 @@ def pm_partitioned_export(
     """Write the readings with one folder per year and, inside it, one per month; read the root
     back with ``year`` and ``month`` recovered from the folder names."""
     write_partitioned(hourly, target, ["year", "month"], rows_per_file=rows_per_file)
-    return read_parquet(hourly.sparkSession, target).select(*HOURLY_COLUMNS)
+    # The declared schema types the folder-name columns, whatever the session's inference setting.
+    return hourly.sparkSession.read.schema(hourly.schema).parquet(target).select(*hourly.columns)
 
 
 def pm_partitioned_export_job(
