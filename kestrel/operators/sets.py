@@ -6,8 +6,9 @@ Nulls compare equal in all of them.
 
 Spark rewrites ``intersect`` and ``subtract`` into a semi or anti join against the right input as
 it is, so a value that fills a third of the right side lands in one join task, and the planner
-cannot split the right side of those joins. Here both inputs are de-duplicated first (a partial
-aggregate on every task), so the join only ever sees distinct values.
+cannot split the right side of those joins. Here the right input is de-duplicated first (a
+partial aggregate on every task), so that side only holds distinct values; the left side's hot
+partitions can be split by adaptive execution, and its duplicates are removed after the join.
 """
 
 from __future__ import annotations
