@@ -58,10 +58,11 @@ def summarize_deals(
 ) -> DataFrame:
     """Deal count, distinct users (null counts as one), income and expenditure, in one row.
 
-    One scan and one shuffle: every deal is unpivoted into its two users, with the deal's money on
-    the initiator's row, and aggregated per user; a per-task partial aggregate shrinks each task's
-    rows to one per user before the shuffle, however skewed the users are. The final one-row
-    aggregate then counts the user rows and adds up their sums.
+    One scan and one shuffle of the data: every deal is unpivoted into its two users, with the
+    deal's money on the initiator's row, and aggregated per user; a per-task partial aggregate
+    shrinks each task's rows to one per user before the shuffle, however skewed the users are.
+    The final one-row aggregate then counts the user rows and adds up their sums (its exchange
+    carries one partial row per task).
     """
     income = F.when(c_type.isin(*INCOME_TYPES) & is_valid_number(amount), amount)
     expend = F.when(c_type.isin(*EXPEND_TYPES) & is_valid_number(amount), amount)
