@@ -42,3 +42,29 @@ def test_declared_csv_schema_binds_by_position(spark, tmp_path):
     rows = {r.id: r for r in read_csv_with_schema(spark, str(path), PM_SOURCES).collect()}
     assert math.isnan(rows[1].pm) and rows[2].pm is None and rows[3].pm == 12.5
     assert rows[2].year is None and rows[3].year == 2011
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_scans_read_only_needed_columns(spark, sf001):
+    from kestrel.sources.files import read_table
+
+    deals_table = read_table(spark, sf001, "deal_records")
+    plan = _plan(deals.user_balance(deals_table))
+    assert "ReadSchema: struct<c_id:string,c_type:int,c_amount:double>" in plan
+    assert "IsNotNull(c_id)" in plan
+    plan = _plan(deals.deals_per_user(deals_table))
+    assert "ReadSchema: struct<c_id:string>" in plan
+    sources = read_table(spark, sf001, "pm_sources")
+    plan = _plan(air_quality.pm_cube_avg(sources))
+    assert "ReadSchema: struct<source:string,year:int,pm:double>" in plan
+    assert plan.count("Expand") == 1
+
+
+def test_prefix_pattern_is_pushed_to_the_scan(spark, sf001):
+    from kestrel.sources.files import read_table
+
+    plan = _plan(students.students_name_like(read_table(spark, sf001, "students")))
+    assert "StringStartsWith(name,ka)" in plan
