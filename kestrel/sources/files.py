@@ -72,17 +72,19 @@ def read_csv_with_schema(
     header: bool = True,
     sep: str = ",",
     null_value: str | None = None,
+    mode: str = "PERMISSIVE",
 ) -> DataFrame:
-    """CSV bound to a declared schema by position; a cell that does not parse becomes null and
-    ``NaN`` reads as a floating-point NaN.
+    """CSV bound to a declared schema by position; ``NaN`` reads as a floating-point NaN.
 
+    With the default ``PERMISSIVE`` mode a cell that does not parse becomes null;
+    ``FAILFAST`` fails the job at the first such cell and ``DROPMALFORMED`` drops its row.
     By default an empty field is null, quoted or not. Exports that spell null with a marker (such
     as ``\\N``) pass it as ``null_value``; empty fields then read as empty text.
     """
     reader = spark.read
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
-    return reader.csv(path, schema=schema, header=header, sep=sep, mode="PERMISSIVE")
+    return reader.csv(path, schema=schema, header=header, sep=sep, mode=mode)
 
 
 def read_tsv_with_schema(

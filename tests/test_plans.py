@@ -68,3 +68,18 @@ def test_prefix_pattern_is_pushed_to_the_scan(spark, sf001):
 
     plan = _plan(students.students_name_like(read_table(spark, sf001, "students")))
     assert "StringStartsWith(name,ka)" in plan
+
+
+def test_declared_csv_schema_strict_modes(spark, tmp_path):
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    path = tmp_path / "readings.csv"
+    # Made-up readings with one bad integer cell.
+    path.write_text("id,source,year,month,day,hour,season,pm\n"
+                    "1,A,2010,1,1,0,4,1.5\n"
+                    "2,A,x,1,1,0,4,2.5\n")
+    kept = read_csv_with_schema(spark, str(path), PM_SOURCES, mode="DROPMALFORMED")
+    assert [r.id for r in kept.collect()] == [1]
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        read_csv_with_schema(spark, str(path), PM_SOURCES, mode="FAILFAST").collect()
