@@ -49,18 +49,20 @@ def distinct_ip_set(log: DataFrame) -> DataFrame:
 
 
 # The status code and byte count that follow the quoted request, and the bracketed request time.
-STATUS_PATTERN = r'\] "[^"]*" ([0-9]{3}) ([0-9]+|-)'
+STATUS_PATTERN = r'\] "[^"]*" ([0-9]{3} (?:[0-9]+|-))'
 TIME_PATTERN = r"\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\]"
 TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
 def log_status_counts(log: DataFrame) -> DataFrame:
     """Requests and bytes sent per HTTP status code. Lines without a complete status field
-    (truncated, empty) are one group with a null status; a byte count of ``-`` adds nothing."""
-    status = F.regexp_extract(F.col("value"), STATUS_PATTERN, 1)
-    sent = F.regexp_extract(F.col("value"), STATUS_PATTERN, 2)
+    (truncated, empty) are one group with a null status; a byte count of ``-`` adds nothing.
+    One regular-expression match per line yields both fields."""
+    fields = F.regexp_extract(F.col("value"), STATUS_PATTERN, 1)
+    status = F.substring_index(fields, " ", 1)
+    sent = F.substring_index(fields, " ", -1)
     return log.select(
-        F.when(status != "", status.cast("int")).alias("status"),
+        F.when(fields != "", status.cast("int")).alias("status"),
         F.when(sent.rlike("^[0-9]+$"), sent.cast("bigint")).alias("sent"),
     ).groupBy("status").agg(
         F.count(F.lit(1)).alias("requests"),
