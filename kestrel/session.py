@@ -1,41 +1,29 @@
 """Where jobs keep intermediate data.
 
 Lineage cuts, streaming checkpoints and staged copies go to the shared folder named by
-``spark.checkpoint.dir`` so that every executor of a cluster can reach them. A machine-local
-temporary folder is only used when nothing is configured and the session runs in local mode.
+``spark.checkpoint.dir`` so that every executor of a cluster can reach them. Where that isn't set,
+they go to a folder inside the warehouse, which the executors share as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, registering one in local mode when none is set.
-
-    On a Spark Connect session (which has no SparkContext) the ``spark.checkpoint.dir`` setting
-    is required.
-    """
+    """The session's checkpoint folder; registers one in the warehouse where none is set."""
     key = "spark.checkpoint.dir"
-    unset = f"{key} is not set; point it at a folder every executor can reach"
+    in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/.checkpoints"
     try:
         sc = spark.sparkContext
-    except Exception as err:  # Spark Connect: the server owns the context
-        configured = spark.conf.get(key, None)
-        if configured:
-            return configured
-        raise RuntimeError(unset) from err
+    except Exception:  # Spark Connect: the server owns the context
+        return spark.conf.get(key, None) or in_warehouse
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get(key, None) or sc.getConf().get(key)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(unset)
-        configured = tempfile.mkdtemp(prefix="kestrel-checkpoints-")
+    configured = spark.conf.get(key, None) or sc.getConf().get(key) or in_warehouse
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -58,7 +46,7 @@ def scale_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
     words) off the JVM heap.
     """
     wanted = -(-input_bytes // PARTITION_BYTES)
-    partitions = max(2 * total_cores, min(wanted, 200_000))
+    partitions = max(2 * total_cores, wanted)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
