@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.fragments import FragmentEncoder, byte_alphabet, token_bytes
 
+ROWS_AT_ONCE = 256
+
 
 def encode(text: Column | str, tokenizer: str) -> Column:
     """The packed ids of each whole text under the vocabulary file ``tokenizer``.
@@ -29,7 +31,13 @@ def encode(text: Column | str, tokenizer: str) -> Column:
     def packed_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = FragmentEncoder.of(tokenizer)
         for batch in batches:
-            yield pa.array(encoder.encode(batch.to_pylist()), pa.binary())
+            # A few rows at a time: as Python text, a whole batch takes several times its size.
+            rows = (
+                text
+                for k in range(0, len(batch), ROWS_AT_ONCE)
+                for text in batch.slice(k, ROWS_AT_ONCE).to_pylist()
+            )
+            yield pa.array(encoder.encode(rows), pa.binary())
 
     return packed_ids(text)
 

@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
 # Text encoded together; bounds the fragments held at a time.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -75,7 +75,7 @@ class FragmentEncoder:
     At most ``remembered`` fragments are kept; when there are more, they are learnt anew.
     """
 
-    def __init__(self, path: str, remembered: int = 800_000):
+    def __init__(self, path: str, remembered: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -148,7 +148,7 @@ class FragmentEncoder:
         plain = iter(self._encode_plain([p.encode() for p in parts[::2]]))
         return b"".join(self.special[p] if k % 2 else next(plain) for k, p in enumerate(parts))
 
-    def encode(self, texts: Sequence[str | None]) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The packed ids of each whole text, in order; null and empty texts have none."""
         waiting: list[bytes] = []
         size = 0
