@@ -57,10 +57,10 @@ def trim_blanks(c: Column | str) -> Column:
     return F.trim(_col(c), F.lit(BLANKS))
 
 
-def is_integer_text(c: Column | str) -> Column:
-    """True when the text is a whole integer that fits a 32-bit int."""
+def is_integer_text(c: Column | str, kind: str = "int") -> Column:
+    """True when the text is a whole integer that fits ``kind`` (int or bigint)."""
     c = _col(c)
-    return c.rlike(INTEGER_PATTERN) & c.try_cast("int").isNotNull()
+    return c.rlike(INTEGER_PATTERN) & c.try_cast(kind).isNotNull()
 
 
 def is_plain_decimal(c: Column | str) -> Column:

@@ -1,12 +1,11 @@
-"""Joins of a large fact table to a dimension table, with a checked broadcast.
+"""Joins of a large fact table to a dimension table.
 
-A dimension is broadcast only after a cheap bounded count proves it small; otherwise the join is
-left to the planner (sort-merge, with adaptive execution splitting skewed partitions).
+Whether a side is broadcast is left to Spark, which knows its size in bytes; otherwise both are
+shuffled, and adaptive execution splits skewed partitions.
 
-Outer joins that must keep every dimension row (right and full) are built so the fact table is
-never shuffled when the dimension is small: the fact side is streamed past the broadcast dimension,
-and the dimension rows nobody matched are found from the distinct matching keys, which are at most
-as many as the dimension has rows.
+Outer joins that must keep every dimension row (right and full) are built from the matches and the
+dimension rows that nobody matched, which are found from the distinct matching keys. That way a
+small dimension is broadcast for them too, which Spark can't do for the kept side of an outer join.
 """
 
 from __future__ import annotations
@@ -14,27 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it is proven small, else unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
 
 def join_dimension(
-    facts: DataFrame,
-    dim: DataFrame,
-    fact_key: str,
-    dim_key: str,
-    how: str = "inner",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "inner"
 ) -> DataFrame:
     """Join ``facts`` to ``dim`` on ``facts[fact_key] == dim[dim_key]`` (null matches nothing).
 
@@ -42,21 +23,19 @@ def join_dimension(
     not clash. Output columns: the fact columns, then the dimension columns (facts only for semi
     and anti).
     """
-    small = fits_broadcast(dim, max_rows)
-    d = F.broadcast(dim) if small else dim
-    cond = facts[fact_key] == d[dim_key]
-    if how in ("inner", "left", "left_semi", "left_anti") or not small:
-        return facts.join(d, cond, how)
+    cond = facts[fact_key] == dim[dim_key]
+    if how in ("inner", "left", "left_semi", "left_anti"):
+        return facts.join(dim, cond, how)
     if how not in ("right", "full"):
         raise ValueError(f"unknown join type {how!r}")
-    streamed = facts.join(d, cond, "inner" if how == "right" else "left")
-    dim_keys = F.broadcast(dim.select(F.col(dim_key).alias("_d")))
+    streamed = facts.join(dim, cond, "inner" if how == "right" else "left")
+    dim_keys = dim.select(F.col(dim_key).alias("_d"))
     used = (
         facts.select(F.col(fact_key).alias("_k"))
         .join(dim_keys, F.col("_k") == F.col("_d"), "left_semi")
         .distinct()
     )
-    unmatched = dim.join(F.broadcast(used), dim[dim_key] == used["_k"], "left_anti")
+    unmatched = dim.join(used, dim[dim_key] == used["_k"], "left_anti")
     padding = [F.lit(None).cast(f.dataType).alias(f.name) for f in facts.schema.fields]
     return streamed.unionByName(unmatched.select(*padding, *dim.columns))
 

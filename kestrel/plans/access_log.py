@@ -48,8 +48,17 @@ def distinct_ip_set(log: DataFrame) -> DataFrame:
     return distinct.agg(F.sort_array(F.collect_list("ip")).alias("ips"))
 
 
+def distinct_ips(log: DataFrame) -> DataFrame:
+    """Every distinct client address, one row each, however many there are."""
+    return client_tokens(log).distinct()
+
+
+def distinct_ips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distinct_ips(read_table(spark, tables_dir, "access_log"))
+
+
 # The status code and byte count that follow the quoted request, and the bracketed request time.
-STATUS_PATTERN = r'\] "[^"]*" ([0-9]{3} (?:[0-9]+|-))'
+STATUS_PATTERN = r'\] "(?:[^"\\]|\\.)*+" ([0-9]{3} (?:[0-9]+|-))'
 TIME_PATTERN = r"\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\]"
 TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 

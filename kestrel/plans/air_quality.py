@@ -16,7 +16,7 @@ from kestrel.functions.cleaning import sentinel_to_nan
 from kestrel.functions.text import is_integer_text
 from kestrel.operators.aggregates import grouping_report
 from kestrel.operators.ordering import top_k
-from kestrel.schemas import PM_SOURCES
+from kestrel.schemas import PM_HOURLY, PM_SOURCES
 from kestrel.sources.files import (
     read_csv_header,
     read_csv_headerless,
@@ -43,7 +43,7 @@ def pm_top_months(export: DataFrame, k: int = 10) -> DataFrame:
     headerless export (text columns ``_c0``...). A reading counts when it is not null, not empty,
     not ``NA`` in any letter case, and integer text."""
     reading = F.col(f"_c{DONGSI_FIELD}")
-    kept = export.where(not_sentinel_any_case(reading, "NA") & is_integer_text(reading))
+    kept = export.where(not_sentinel_any_case(reading, "NA") & is_integer_text(reading, "bigint"))
     sums = kept.groupBy(
         F.col(f"_c{YEAR_FIELD}").try_cast("int").alias("year"),
         F.col(f"_c{MONTH_FIELD}").try_cast("int").alias("month"),
@@ -54,7 +54,7 @@ def pm_top_months(export: DataFrame, k: int = 10) -> DataFrame:
 
 def pm_top_months_job(spark: SparkSession, export_path: str) -> DataFrame:
     """Top months over a headerless comma-separated export (file or folder)."""
-    return pm_top_months(read_csv_headerless(spark, export_path))
+    return pm_top_months(read_csv_headerless(spark, export_path, columns=len(PM_HOURLY.fields)))
 
 
 def pm_valid_counts(export: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def pm_city_monthly_avg(hourly: DataFrame) -> DataFrame:
     """Per city and (year, month): hours on record, valid Dongsi readings (integer text; NA in any
     case, empty and null are missing) and their mean."""
     reading = F.col("PM_Dongsi")
-    value = F.when(is_integer_text(reading), reading.try_cast("int"))
+    value = F.when(is_integer_text(reading, "bigint"), reading.try_cast("bigint"))
     return hourly.groupBy("city_code", "year", "month").agg(
         F.count(F.lit(1)).alias("hours"),
         F.count(value).alias("readings"),

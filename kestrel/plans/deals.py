@@ -140,6 +140,21 @@ def unreadable_amount_lines(lines: DataFrame) -> DataFrame:
     return lines.where(c_type.isin(*INCOME_TYPES, *EXPEND_TYPES) & amount.isNull())
 
 
+def deal_unreadable_amounts(lines: DataFrame) -> DataFrame:
+    """The income and expenditure lines that the deal report leaves out of its totals, with the
+    type as read and the amount as written (null where the line has no such field)."""
+    f = split_fields(F.col("value"))
+    return unreadable_amount_lines(lines).select(
+        F.col("value").alias("line"),
+        integer_field(field(f, 2)).alias("c_type"),
+        field(f, 4).alias("amount_text"),
+    )
+
+
+def deal_unreadable_amounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deal_unreadable_amounts(read_table(spark, tables_dir, "deal_lines"))
+
+
 def deal_summary_job(spark: SparkSession, lines_folder: str) -> DataFrame:
     """The deal report over every text file of ``lines_folder``."""
     return deal_summary(read_text_folder(spark, lines_folder, line_sep="\n"))
@@ -226,21 +241,33 @@ def write_parsed_deals(lines: DataFrame, target: str, mode: str = "error") -> tu
     classified = classify_deal_lines(lines).withColumn(
         "outcome", F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")
     )
+    # Valid rows hold the line's fields already.
+    classified = classified.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
     classified.write.mode(mode).partitionBy("outcome").parquet(target)
     root = target.rstrip("/")
     return f"{root}/{VALID_FOLDER}", f"{root}/{QUARANTINE_FOLDER}"
 
 
+def _read_outcome(spark: SparkSession, folder: str) -> DataFrame:
+    """One outcome of ``write_parsed_deals``, whose folder is missing where no line had it."""
+    root, outcome = folder.rstrip("/").rsplit("/outcome=", 1)
+    schema = (
+        "c_id string, c_friend_id string, c_type int, deal_ref string, c_amount double,"
+        " line string, reason string, outcome string"
+    )
+    return spark.read.schema(schema).parquet(root).where(F.col("outcome") == outcome)
+
+
 def read_parsed_deals(spark: SparkSession, valid_folder: str) -> DataFrame:
     """Typed deal rows written by ``write_parsed_deals``."""
-    return spark.read.parquet(valid_folder).select(
+    return _read_outcome(spark, valid_folder).select(
         "c_id", "c_friend_id", "c_type", "deal_ref", "c_amount"
     )
 
 
 def read_quarantine(spark: SparkSession, quarantine_folder: str) -> DataFrame:
     """Rejected lines written by ``write_parsed_deals``."""
-    return spark.read.parquet(quarantine_folder).select("line", "reason")
+    return _read_outcome(spark, quarantine_folder).select("line", "reason")
 
 
 # --------------------------------------------------------------------------------------------
@@ -307,7 +334,8 @@ def top_spenders(deals: DataFrame, k: int = 10) -> DataFrame:
         .groupBy("c_id")
         .agg(sum_or_zero("c_amount").alias("expend"))
     )
-    return top_k(spent, [F.col("expend").desc(), F.col("c_id").asc()], k)
+    # Sums of the same amounts in another order differ in the last digits; rank without those.
+    return top_k(spent, [F.round("expend", 6).desc(), F.col("c_id").asc()], k)
 
 
 def deal_amount_total(deals: DataFrame) -> DataFrame:

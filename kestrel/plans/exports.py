@@ -10,6 +10,7 @@ save mode, and the ``error`` mode refuses an existing target.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.schemas import PM_HOURLY
 from kestrel.session import scratch_path
@@ -59,7 +60,16 @@ def pm_json_export(hourly: DataFrame, target: str) -> DataFrame:
     """Write the readings as JSON Lines to a new ``target`` (an existing target is an error and is
     left untouched) and read them back with the types inferred from the JSON."""
     write_json_lines(hourly, target, mode="error")
-    return read_json_lines(hourly.sparkSession, target).select(*HOURLY_COLUMNS)
+    found = read_json_lines(hourly.sparkSession, target)
+    # A column without values isn't in the JSON at all, and NaN makes numbers look like text.
+    whole, real, text = "bigint", "double", "string"
+    kinds = {"int": whole, "bigint": whole, "double": real, "float": real}
+    return found.select(
+        *[
+            (F.col(c) if c in found.columns else F.lit(None)).cast(kinds.get(kind, text)).alias(c)
+            for c, kind in hourly.select(*HOURLY_COLUMNS).dtypes
+        ]
+    )
 
 
 def pm_json_export_job(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators.joins import broadcast_if_small, join_dimension, null_safe_join
+from kestrel.operators.joins import join_dimension, null_safe_join
 from kestrel.sources.files import read_table
 
 
@@ -36,7 +36,7 @@ def residents_join(residents: DataFrame, towns: DataFrame, how: str) -> DataFram
 def residents_cross_filtered(residents: DataFrame, towns: DataFrame) -> DataFrame:
     """All (resident, town) pairs filtered on matching ids. The optimizer turns the filtered
     product into an equi-join, so no product is ever built; the rows equal the inner join."""
-    r, t = _residents(residents), broadcast_if_small(_towns(towns))
+    r, t = _residents(residents), _towns(towns)
     return r.crossJoin(t).where(F.col("city_id") == F.col("town_id"))
 
 
@@ -63,11 +63,10 @@ def residents_per_town(residents: DataFrame, towns: DataFrame) -> DataFrame:
 
 
 def town_pairs(towns: DataFrame) -> DataFrame:
-    """Every ordered pair of towns, a town with itself included: n * n rows. The product is only
-    built when the towns are proven small enough to broadcast."""
+    """Every ordered pair of towns, a town with itself included: n * n rows."""
     left = towns.select(F.col("id").alias("left_id"), F.col("name").alias("left_name"))
     right = towns.select(F.col("id").alias("right_id"), F.col("name").alias("right_name"))
-    return left.crossJoin(broadcast_if_small(right))
+    return left.crossJoin(right)
 
 
 # The one-town listing as SQL text over a named view of the join; the default town is the one

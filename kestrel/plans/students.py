@@ -58,12 +58,19 @@ def students_to_jdbc(
     max_age: int = 30,
     column_types: str | None = None,
     null_value: str | None = None,
+    connections: int = 8,
 ) -> DataFrame:
     """Load students younger than ``max_age`` into database table ``table``, replacing its rows,
-    and return the rows read back from the database."""
+    and return the rows read back from the database, by ranges of age. At most ``connections``
+    are open at a time."""
     younger = read_student_file(spark, student_file, null_value).where(F.col("age") < max_age)
-    replace_jdbc_table(younger, url, table, user, password, driver, column_types=column_types)
-    return read_jdbc_table(spark, url, table, user, password, driver).select(
+    replace_jdbc_table(
+        younger, url, table, user, password, driver, column_types, num_partitions=connections
+    )
+    written = read_jdbc_table(
+        spark, url, table, user, password, driver, "age", 0, max_age, connections
+    )
+    return written.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in STUDENT.fields]
     )
 
@@ -100,6 +107,15 @@ def gpas_per_name(students: DataFrame) -> DataFrame:
     return students.groupBy("name").agg(sorted_values("gpa", "float").alias("gpas"))
 
 
+def gpa_counts_per_name(students: DataFrame) -> DataFrame:
+    """How often each name has each grade point: what `gpas_per_name` lists, for names of any size."""
+    return students.groupBy("name", "gpa").agg(F.count(F.lit(1)).alias("students"))
+
+
+def gpa_counts_per_name_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gpa_counts_per_name(_students(spark, tables_dir))
+
+
 def distinct_students(students: DataFrame) -> DataFrame:
     """Student rows with exact repeats removed; nulls equal nulls."""
     return students.select("name", "age", "gpa").distinct()

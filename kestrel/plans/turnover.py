@@ -49,6 +49,15 @@ def turnover_values(turnover: DataFrame) -> DataFrame:
     return turnover.groupBy("city", "year").agg(sorted_values("amount", "int").alias("amounts"))
 
 
+def turnover_value_counts(turnover: DataFrame) -> DataFrame:
+    """How often each amount occurs per (town, year): what `turnover_values` lists, at any size."""
+    return turnover.groupBy("city", "year", "amount").agg(F.count(F.lit(1)).alias("times"))
+
+
+def turnover_value_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return turnover_value_counts(_turnover(spark, tables_dir))
+
+
 def turnover_mean_by_town(turnover: DataFrame) -> DataFrame:
     """Per town, the (sum, count) of its amounts and the mean derived from them."""
     totals = turnover.groupBy("city").agg(

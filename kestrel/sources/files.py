@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kestrel.operators.joins import broadcast_if_small
-
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Table ``name`` of a folder holding one Parquet file or folder per table."""
@@ -42,9 +40,18 @@ def read_text_folder(spark: SparkSession, path: str, line_sep: str | None = None
     return reader.text(path)
 
 
-def read_csv_headerless(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Comma-separated lines without a header: text columns ``_c0``, ``_c1``, and so on."""
-    return spark.read.csv(path, sep=sep, header=False, inferSchema=False)
+def read_csv_headerless(
+    spark: SparkSession, path: str, sep: str = ",", columns: int | None = None
+) -> DataFrame:
+    """Comma-separated lines without a header: text columns ``_c0``, ``_c1``, and so on.
+
+    Their number is that of the first line, unless given as ``columns``; an empty file has them
+    only then.
+    """
+    reader = spark.read
+    if columns is not None:
+        reader = reader.schema(", ".join(f"_c{k} string" for k in range(columns)))
+    return reader.csv(path, sep=sep, header=False)
 
 
 def read_csv_header(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
@@ -79,7 +86,7 @@ def read_csv_with_schema(
     With the default ``PERMISSIVE`` mode a cell that does not parse becomes null;
     ``FAILFAST`` fails the job at the first such cell and ``DROPMALFORMED`` drops its row.
     By default an empty field is null, quoted or not. Exports that spell null with a marker (such
-    as ``\\N``) pass it as ``null_value``; empty fields then read as empty text.
+    as ``\\N``) pass it as ``null_value``; quoted empty fields then read as empty text, others as null.
     """
     reader = spark.read
     if null_value is not None:
@@ -142,41 +149,17 @@ def write_partitioned(
     partition_cols: Sequence[str],
     rows_per_file: int = 2_000_000,
     mode: str = "error",
-    max_folders: int = 100_000,
 ) -> None:
     """Write Parquet with one sub-folder per value combination of ``partition_cols``.
 
-    Each folder gets about ``rows / rows_per_file`` files, however skewed the folders are: rows are
-    counted per folder first (a scan of the partition columns only), then every row is shuffled to
-    one of its folder's buckets, chosen by a hash of the whole row so that a retried task sends the
-    same rows to the same bucket. A folder that holds a third of the data is written by a third of
-    the tasks, and a small folder by one, so there is neither one giant task nor a flood of tiny
-    files. The per-folder bucket counts are broadcast only when there are at most
-    ``max_folders`` folders.
+    Rows are gathered by folder in one shuffle, so that small folders get one file each. Adaptive
+    execution splits what is large over several tasks, and no file has more than
+    ``rows_per_file`` rows.
     """
-    keys = list(partition_cols)
-    counted = df.groupBy(*keys).agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)))
-        .cast("int")
-        .alias("_buckets")
+    (
+        df.hint("rebalance", *[F.col(c) for c in partition_cols])
+        .write.mode(mode)
+        .option("maxRecordsPerFile", rows_per_file)
+        .partitionBy(*partition_cols)
+        .parquet(path)
     )
-    # One row per folder, kept for the size check and the join so the input is counted once.
-    folders = counted.select(*[F.col(c).alias(f"_k_{c}") for c in keys], "_buckets").persist()
-    try:
-        sizes = broadcast_if_small(folders, max_folders)
-        cond = None
-        for c in keys:
-            eq = df[c].eqNullSafe(sizes[f"_k_{c}"])
-            cond = eq if cond is None else cond & eq
-        bucketed = df.join(sizes, cond, "inner")
-        bucket = F.pmod(F.xxhash64(*[df[c] for c in df.columns]), F.col("_buckets"))
-        (
-            bucketed.repartition(*[df[c] for c in keys], bucket)
-            .select(*df.columns)
-            .write.mode(mode)
-            .option("maxRecordsPerFile", rows_per_file)
-            .partitionBy(*keys)
-            .parquet(path)
-        )
-    finally:
-        folders.unpersist()

@@ -3,20 +3,16 @@
 Words are split exactly as the batch word count splits them; counts never expire, so the state
 holds one row per distinct word.
 
-Each micro-batch writes only the words whose count changed in it (update mode), tagged with the
-batch id; the current counts are, for every word, its row of the latest batch. The output grows
-with the number of count changes, not with batches times vocabulary as re-writing every count
-after each batch would.
+After each micro-batch all counts are written anew, and only the last two results are kept.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.plans.words import word_count
-from kestrel.streaming.sinks import BATCH_COLUMN, all_batches, batch_writer, start_batches
+from kestrel.streaming.sinks import latest_result, result_writer, start_batches
 
 
 def start_word_count(
@@ -26,22 +22,17 @@ def start_word_count(
     available_now: bool = False,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Count words of a line stream; after every micro-batch the changed counts are written."""
+    """Count words of a line stream; after every micro-batch all counts are written."""
     return start_batches(
         word_count(lines),
-        batch_writer(target),
+        result_writer(target),
         checkpoint,
-        output_mode="update",
+        output_mode="complete",
         available_now=available_now,
         state_partitions=state_partitions,
     )
 
 
 def read_word_counts(spark: SparkSession, target: str) -> DataFrame:
-    """The current count of every word: its value in the latest batch that changed it."""
-    if all_batches(spark, target) is None:
-        return spark.createDataFrame([], "word string, count bigint")
-    changes = spark.read.parquet(target)
-    return changes.groupBy("word").agg(
-        F.max_by("count", BATCH_COLUMN).alias("count")
-    )
+    """The current count of every word."""
+    return latest_result(spark, target, "word string, count bigint")

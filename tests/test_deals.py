@@ -22,9 +22,9 @@ def lines(spark, values):
 
 
 def test_four_deal_report(spark):
-    df = records(spark, [("1", "2", 1, 100.0), ("1", "3", 2, 500.0),
-                         ("3", "2", 3, 605.0), ("2", "3", 4, 10.0)])
-    assert deals.deal_summary_table(df).collect()[0] == (4, 3, 705.0, 510.0)
+    df = records(spark, [("u7", "u9", 3, 12.5), ("u9", "u7", 2, 4.0), ("u7", "u8", 6, 99.0),
+                         ("u7", "u5", 1, 0.25), ("u5", "u5", 4, 1.5)])
+    assert deals.deal_summary_table(df).collect()[0] == (5, 4, 12.75, 5.5)
 
 
 def test_empty_report_is_zeros(spark):

@@ -163,7 +163,7 @@ def test_scale_settings():
     small = scale_settings(10 * 1024**2, 8)
     assert small["spark.sql.shuffle.partitions"] == "16"
     big = scale_settings(100 * 1024**4, 8000)
-    assert int(big["spark.sql.shuffle.partitions"]) == 200_000  # capped; coalesced at run time
+    assert int(big["spark.sql.shuffle.partitions"]) == 409_600  # 256 MiB each
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 

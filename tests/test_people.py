@@ -1,6 +1,6 @@
 import pytest
 
-from kestrel.operators.joins import broadcast_if_small, fits_broadcast, join_dimension
+from kestrel.operators.joins import join_dimension
 from kestrel.plans import people
 from kestrel.sources.files import read_table
 from tests.helpers import assert_same, duck
@@ -9,60 +9,50 @@ from tests.helpers import assert_same, duck
 @pytest.fixture(scope="module")
 def small(spark):
     residents = spark.createDataFrame(
-        [(0, "Lucy", 0), (1, "Lily", 0), (2, "Tim", 2), (3, "Danial", 3), (4, "Nobody", None)],
+        [(10, "Ada", 7), (11, "Bo", 9), (12, "Cy", 7), (13, "Di", 7), (14, "Ed", 40), (15, "Flo", None)],
         "id bigint, name string, city_id int")
-    towns = spark.createDataFrame([(0, "Beijing"), (1, "Shanghai"), (2, "Guangzhou")],
+    towns = spark.createDataFrame([(1, "Umber"), (7, "Mill Bay"), (9, "Fenwick"), (20, "Tarn")],
                                   "id int, name string")
     return residents, towns
 
 
 def test_join_row_counts(small):
-    r, t = small
-    assert people.residents_join(r, t, "inner").count() == 3
-    assert people.residents_join(r, t, "left").count() == 5
-    assert people.residents_join(r, t, "right").count() == 4
-    assert people.residents_join(r, t, "full").count() == 6
-    assert people.residents_with_town(r, t).count() == 3
-    assert {x.id for x in people.residents_without_town(r, t).collect()} == {3, 4}
-    assert people.residents_cross_filtered(r, t).count() == 3
-    assert people.town_pairs(t).count() == 9
+    r, t = small  # four residents live in two of four towns
+    counts = {how: people.residents_join(r, t, how).count()
+              for how in ("inner", "left", "right", "full")}
+    assert counts == {"inner": 4, "left": 6, "right": 6, "full": 8}
+    assert people.residents_with_town(r, t).count() == 4
+    assert {x.id for x in people.residents_without_town(r, t).collect()} == {14, 15}
+    assert people.residents_cross_filtered(r, t).count() == 4
+    assert people.town_pairs(t).count() == 16
 
 
 def test_counts_and_one_town(small):
     r, t = small
     per_town = {x.town_name: x.residents for x in people.residents_per_town(r, t).collect()}
-    assert per_town == {"Beijing": 2, "Shanghai": 0, "Guangzhou": 1}
-    beijing = sorted(x.id for x in people.city_residents(r, t, "Beijing").collect())
-    assert beijing == [0, 1]
+    assert per_town == {"Umber": 0, "Mill Bay": 3, "Fenwick": 1, "Tarn": 0}
+    assert sorted(x.id for x in people.city_residents(r, t, "Mill Bay").collect()) == [10, 12, 13]
     assert people.city_residents(r, t, "Atlantis").count() == 0
-    # The default town is the one whose id is 1 (Shanghai), which has nobody.
+    # The default town is the one whose id is 1 (Umber), which has nobody.
     assert people.city_residents(r, t).count() == 0
 
 
-def test_dimension_joins_agree_without_broadcast(spark, small):
+def test_outer_joins_equal_sparks_own_with_and_without_broadcast(spark, small):
     r, t = small
     rr = r.withColumnRenamed("id", "rid").withColumnRenamed("name", "rname")
     tt = t.withColumnRenamed("id", "tid").withColumnRenamed("name", "tname")
-    for how in ("inner", "left", "right", "full", "left_semi", "left_anti"):
-        fast = join_dimension(rr, tt, "city_id", "tid", how)
-        plain = join_dimension(rr, tt, "city_id", "tid", how, max_rows=1)
-        assert sorted(map(tuple, fast.collect()), key=str) == sorted(
-            map(tuple, plain.collect()), key=str), how
-
-
-def test_broadcast_only_when_proven_small(spark):
-    big = spark.range(50)
-    assert fits_broadcast(big, 50) and not fits_broadcast(big, 49)
-    hinted = broadcast_if_small(big, 10).join(spark.range(5), "id")
-    assert "BroadcastExchange" not in hinted._jdf.queryExecution().sparkPlan().toString() or \
-        fits_broadcast(big, 10)
-
-
-def test_outer_joins_never_shuffle_residents(spark, sf001):
-    r, t = read_table(spark, sf001, "residents"), read_table(spark, sf001, "towns")
-    for how in ("right", "full"):
-        plan = people.residents_join(r, t, how)._jdf.queryExecution().executedPlan().toString()
-        assert "SortMergeJoin" not in plan, how
+    key, before = "spark.sql.autoBroadcastJoinThreshold", spark.conf.get(
+        "spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for limit in ("-1", before):
+            spark.conf.set(key, limit)
+            for how in ("inner", "left", "right", "full", "left_semi", "left_anti"):
+                got = join_dimension(rr, tt, "city_id", "tid", how)
+                plain = rr.join(tt, rr.city_id == tt.tid, how)
+                assert sorted(map(tuple, got.collect()), key=str) == sorted(
+                    map(tuple, plain.collect()), key=str), how
+    finally:
+        spark.conf.set(key, before)
 
 
 def test_filtered_product_is_an_equi_join(spark, sf001):

@@ -1,45 +1,74 @@
 """Small worked examples with results computed by hand."""
 
+import pytest
+
 from kestrel.operators.joins import null_safe_join
-from kestrel.plans import air_quality, people, turnover
-
-
-def test_person_city_joins(spark):
-    persons = spark.createDataFrame(
-        [(0, "Lucy", 0), (1, "Lily", 0), (2, "Tim", 2), (3, "Danial", 3)],
-        "id bigint, name string, city_id int")
-    cities = spark.createDataFrame([(0, "Beijing"), (1, "Shanghai"), (2, "Guangzhou")],
-                                   "id int, name string")
-    counts = {how: people.residents_join(persons, cities, how).count()
-              for how in ("inner", "left", "right", "full")}
-    assert counts == {"inner": 3, "left": 4, "right": 4, "full": 5}
-    assert people.residents_with_town(persons, cities).count() == 3
-    assert people.residents_without_town(persons, cities).count() == 1
-    assert people.residents_cross_filtered(persons, cities).count() == 3
-    moved = persons.replace(3, 0, subset=["city_id"])
-    assert sorted(r.id for r in people.city_residents(moved, cities, "Beijing").collect()) == [
-        0, 1, 3]
-
-
-def test_score_means_from_running_totals(spark):
-    scores = spark.createDataFrame(
-        [("zhangsan", 1, 99), ("zhangsan", 1, 96), ("zhangsan", 1, 97), ("lisi", 1, 97),
-         ("lisi", 1, 98)], "city string, year int, amount int")
-    means = {r.city: r.amount_avg for r in turnover.turnover_mean_by_town(scores).collect()}
-    assert means == {"zhangsan": 292 / 3, "lisi": 97.5}
+from kestrel.plans import access_log, air_quality, deals, turnover
+
+
+def test_means_from_running_totals(spark):
+    takings = spark.createDataFrame(
+        [("Tarn", 2019, 8), ("Fenwick", 2020, 31), ("Tarn", 2021, 13), ("Fenwick", 2020, 44),
+         ("Tarn", 2021, 0), ("Tarn", 2022, 7)], "city string, year int, amount int")
+    means = {r.city: r.amount_avg for r in turnover.turnover_mean_by_town(takings).collect()}
+    assert means == {"Tarn": 7.0, "Fenwick": 37.5}
 
 
 def test_many_to_many_pairs(spark):
-    left = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1)], "k string, v int")
-    right = spark.createDataFrame([("a", 10), ("a", 11), ("a", 12)], "k string, w int")
-    rows = null_safe_join(left, right, "k").collect()
-    assert len(rows) == 6 and {r.k for r in rows} == {"a"}
+    left = spark.createDataFrame([("oak", 5), (None, 6), ("elm", 7), ("oak", 8)], "k string, v int")
+    right = spark.createDataFrame([("oak", 1), (None, 2), ("oak", 3), ("fir", 4)], "k string, w int")
+    rows = sorted((r.v, r.w) for r in null_safe_join(left, right, "k").collect())
+    assert rows == [(5, 1), (5, 3), (6, 2), (8, 1), (8, 3)]
 
 
 def test_number_statistics(spark):
-    values = [1, 2, 3, 4, 10, 20, 30, 50, 100]
+    values = [17.5, -4.0, 250.5, 36.0]
     df = spark.createDataFrame(
-        [(i, "s", 2020, 1, 1, 0, 1, float(v)) for i, v in enumerate(values)],
+        [(i, "s", 2020, 1, 1, 0, 1, v) for i, v in enumerate(values)],
         "id bigint, source string, year int, month int, day int, hour int, season int, pm double")
-    row = air_quality.pm_numeric_stats(df).collect()[0]
-    assert tuple(row) == (9, 100.0, 1.0, 220 / 9, 220.0)
+    assert tuple(air_quality.pm_numeric_stats(df).collect()[0]) == (4, 250.5, -4.0, 75.0, 300.0)
+
+
+def test_large_readings_count_and_an_empty_export_has_no_months(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("1,2012,5,1,0,2,3000000000\n2,2012,5,1,1,2,4\n3,2012,6,1,1,2,NA\n")
+    got = air_quality.pm_top_months_job(spark, str(tmp_path / "a.csv")).collect()
+    assert [r.pm_sum for r in got] == [3000000004]
+    (tmp_path / "b.csv").write_text("")
+    assert air_quality.pm_top_months_job(spark, str(tmp_path / "b.csv")).count() == 0
+
+
+def test_ties_among_spenders_go_by_id(spark):
+    rows = [("b", "x", 2, v) for v in (0.1, 0.2, 0.3)] + [("a", "x", 4, v) for v in (0.3, 0.2, 0.1)]
+    df = spark.createDataFrame(rows, "c_id string, c_friend_id string, c_type int, c_amount double")
+    assert [r.c_id for r in deals.top_spenders(df.coalesce(1)).collect()] == ["a", "b"]
+
+
+def test_status_after_a_request_with_escaped_quotes(spark):
+    line = r'10.0.0.9 - - [05/Feb/2026:10:00:00 +0800] "GET /a?q=\"b\" HTTP/1.1" 404 12 "-" "x"'
+    got = access_log.log_status_counts(spark.createDataFrame([(line,)], "value string")).collect()
+    assert [tuple(r) for r in got] == [(404, 1, 12)]
+
+
+def test_lines_left_out_of_the_deal_totals(spark):
+    values = ["a\tb\t01\tr\t 7,5", "a\tb\t2", "a\tb\t3\tr\t-1.5", "a\tb\t6\tr\tx", ""]
+    got = deals.deal_unreadable_amounts(spark.createDataFrame([(v,) for v in values], "value string"))
+    assert sorted(map(tuple, got.collect())) == [(values[0], 1, " 7,5"), (values[1], 2, None)]
+
+
+def test_no_valid_deal_line(spark, tmp_path):
+    only_bad = spark.createDataFrame([("nothing here",)], "value string")
+    valid, quarantine = deals.write_parsed_deals(only_bad, str(tmp_path / "out"))
+    assert deals.read_parsed_deals(spark, valid).count() == 0
+    assert deals.read_quarantine(spark, quarantine).count() == 1
+
+
+@pytest.mark.parametrize("rows", [0, 2])
+def test_json_export_keeps_columns_without_values(spark, tmp_path, rows):
+    from kestrel.plans import exports
+    from kestrel.schemas import PM_HOURLY
+
+    empty = {f.name: None for f in PM_HOURLY.fields}
+    data = [empty | {"No": 1, "DEWP": float("nan")}, empty | {"No": 2, "DEWP": 1.5}][:rows]
+    df = spark.createDataFrame([tuple(d.values()) for d in data], PM_HOURLY)
+    back = exports.pm_json_export(df, str(tmp_path / "json"))
+    assert dict(back.dtypes)["DEWP"] == "double" and back.count() == rows

@@ -15,20 +15,20 @@ def people(spark, rows):
 
 
 def test_small_student_reports(spark):
-    df = people(spark, [("zhangsan", 10, 1.0), ("lisi", 15, 2.0), ("zhangsan", 15, None),
-                        ("zhangsan", 15, None), (None, None, 3.5)])
-    assert [r.name for r in st.names_in_age_band(df).collect()] == ["lisi", "zhangsan", "zhangsan"]
+    df = people(spark, [("orla", 20, 1.5), ("piet", 19, 2.5), ("orla", 11, None),
+                        ("orla", 11, None), (None, None, 3.0)])
+    assert sorted(r.name for r in st.names_in_age_band(df).collect()) == ["orla", "orla", "piet"]
     per = {r.name: r.students for r in st.students_per_name(df).collect()}
-    assert per == {"zhangsan": 3, "lisi": 1, None: 1}
+    assert per == {"orla": 3, "piet": 1, None: 1}
     assert st.distinct_students(df).count() == 4
     ages = [r.age for r in st.one_student_per_age(df).collect()]
-    assert sorted(ages, key=lambda a: (a is None, a)) == [10, 15, None]
+    assert sorted(ages, key=lambda a: (a is None, a)) == [11, 19, 20, None]
     gpas = {r.name: r.gpas for r in st.gpas_per_name(df).collect()}
-    assert gpas["zhangsan"] == [1.0, None, None]
+    assert gpas["orla"] == [1.5, None, None]
     stats = {r.name: tuple(r)[1:] for r in st.student_name_stats(df).collect()}
-    assert stats["zhangsan"] == (1, 1.0, 1.0, 40 / 3)
-    assert stats[None] == (1, 3.5, 3.5, None)
-    assert tuple(st.gpa_stats(df).collect()[0]) == (3, 3.5, 1.0, 6.5 / 3, 6.5)
+    assert stats["orla"] == (1, 1.5, 1.5, 14.0)
+    assert stats[None] == (1, 3.0, 3.0, None)
+    assert tuple(st.gpa_stats(df).collect()[0]) == (3, 3.0, 1.5, 7 / 3, 7.0)
 
 
 def test_empty_gpa_stats(spark):
@@ -133,15 +133,14 @@ def test_one_student_per_age_is_whole_rows(spark, data_root):
 
 def sales(spark):
     return spark.createDataFrame(
-        [("Beijing", 2016, 100), ("Beijing", 2017, 200), ("Shanghai", 2015, 50),
-         ("Shanghai", 2016, 150), ("Guangzhou", 2017, 50)], "city string, year int, amount int")
+        [("Tarn", 2020, 70), ("Umber", 2022, 3), ("Tarn", 2020, 5), ("Umber", 2020, 12)], "city string, year int, amount int")
 
 
 def test_rollup_of_sales(spark):
     rows = [tuple(r) for r in to.turnover_rollup(sales(spark)).collect()]
-    assert len(rows) == 9
-    assert rows[-1] == (None, None, 3, 550)
-    assert ("Beijing", None, 1, 300) in rows and ("Guangzhou", None, 1, 50) in rows
+    assert len(rows) == 6
+    assert rows[-1] == (None, None, 3, 90)
+    assert ("Tarn", None, 1, 75) in rows and ("Umber", 2022, 0, 3) in rows
 
 
 def test_rollup_tells_null_keys_from_subtotals(spark):
@@ -159,10 +158,10 @@ def test_fold_and_scale_do_not_depend_on_partitions(spark):
         d = df.repartition(parts)
         assert {r.city: r.folded for r in to.turnover_fold(d).collect()} == {
             "a": 22, "b": 11, "c": None}
-    prices = spark.createDataFrame([("phone", 1, 10), ("phone", 1, 15), ("computer", 1, 20)],
+    prices = spark.createDataFrame([("Tarn", 1, 25), ("Umber", 1, 5), ("Tarn", 2, 40)],
                                    "city string, year int, amount int")
     scaled = {r.city: r.scaled for r in to.turnover_scaled(prices.repartition(3)).collect()}
-    assert scaled == pytest.approx({"phone": 20.0, "computer": 16.0})
+    assert scaled == pytest.approx({"Tarn": 52.0, "Umber": 4.0})
     means = {r.city: tuple(r)[1:] for r in to.turnover_mean_by_town(df).collect()}
     assert means == {"a": (2, 2, 1.0), "b": (1, 1, 1.0), "c": (None, 0, None)}
 

@@ -29,7 +29,7 @@ def one_col(spark, values, dtype="string"):
         ("", [""]),
         ("  ", []),
         ("a\tb c", ["a\tb", "c"]),
-        ("Hello lily", ["Hello", "lily"]),
+        ("dim owl", ["dim", "owl"]),
         ("x   ", ["x"]),
     ],
 )

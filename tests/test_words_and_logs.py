@@ -11,8 +11,8 @@ def lines(spark, values):
 
 def test_small_word_count(spark):
     got = {r.word: r["count"] for r in
-           words.word_count(lines(spark, ["Hello lily", "Hello lucy", "Hello tim"])).collect()}
-    assert got == {"Hello": 3, "lily": 1, "lucy": 1, "tim": 1}
+           words.word_count(lines(spark, ["fox den fox", "den", "owl fox"])).collect()}
+    assert got == {"fox": 3, "den": 2, "owl": 1}
 
 
 def test_word_edge_cases(spark):
