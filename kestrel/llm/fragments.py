@@ -13,12 +13,15 @@ import os
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
 # Text encoded together; bounds the fragments held at a time.
 CHUNK_BYTES = 1_000_000
+# A byte that UTF-8 never uses.
+SEPARATOR = 0xFF
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -72,10 +75,10 @@ def cutting_pairs(tokens: Sequence[bytes], whole_words: bool) -> np.ndarray:
 class FragmentEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids; one instance serves one task.
 
-    At most ``remembered`` fragments are kept; when there are more, they are learnt anew.
+    About ``remembered`` fragments are kept, the first ones met, which are the common ones.
     """
 
-    def __init__(self, path: str, remembered: int = 400_000):
+    def __init__(self, path: str, remembered: int = 700_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -97,6 +100,7 @@ class FragmentEncoder:
         }
         self.special = special
         self.split_special = re.compile(f"({'|'.join(map(re.escape, special))})").split
+        self.blank = np.isin(np.arange(256), list(WHITE_SPACE))
         self.known: dict[bytes, bytes] = {}
         self.remembered = remembered
 
@@ -106,15 +110,13 @@ class FragmentEncoder:
         """The encoder that the tasks of one worker process share."""
         return FragmentEncoder(path)
 
-    def _learn(self, fragments: list[bytes]) -> None:
+    def _learn(self, fragments: list[bytes]) -> dict[bytes, bytes]:
         encoded = self.tokenizer.encode_batch_fast(
             [f.decode() for f in fragments], add_special_tokens=False
         )
         ids = np.fromiter((i for e in encoded for i in e.ids), dtype="<u4").tobytes()
-        end = 0
-        for fragment, e in zip(fragments, encoded, strict=True):
-            start, end = end, end + 4 * len(e)
-            self.known[fragment] = ids[start:end]
+        ends = [4 * n for n in accumulate(map(len, encoded), initial=0)]
+        return {f: ids[i:j] for f, i, j in zip(fragments, ends, ends[1:], strict=False)}
 
     def _encode_plain(self, texts: list[bytes]) -> list[bytes]:
         """Texts without special tokens."""
@@ -129,17 +131,25 @@ class FragmentEncoder:
         cut[1:-1] = self.cuts[raw[:-1].astype(np.uint16) << 8 | raw[1:]]
         cut[0] = True
         cut[ends] = True
-        bounds = np.flatnonzero(cut)
-        starts, stops = bounds[:-1], bounds[1:]
+        cut[-1] = False
+        starts = np.flatnonzero(cut)
         if self.whole_words:
-            kept = ~np.isin(raw[starts], list(WHITE_SPACE))
-            starts, stops = starts[kept], stops[kept]
-        fragments = [data[i:j] for i, j in zip(starts.tolist(), stops.tolist(), strict=True)]
-        if len(self.known) > self.remembered:
-            self.known.clear()
-        if new := set(fragments).difference(self.known):
-            self._learn(list(new))
-        ids = list(map(self.known.__getitem__, fragments))
+            blank = self.blank[raw]
+            starts = starts[~blank[starts]]
+            raw = np.where(blank, SEPARATOR, raw)
+        parted = np.full(len(raw) + np.count_nonzero(cut), SEPARATOR, dtype=np.uint8)
+        parted[np.arange(len(raw)) + np.cumsum(cut[:-1])] = raw
+        fragments = list(filter(None, parted.tobytes().split(bytes([SEPARATOR]))))
+        known, rare = self.known, {}
+        if new := set(fragments).difference(known):
+            rare = self._learn(list(new))
+            if len(known) < self.remembered:
+                known.update(rare)
+                rare = {}
+        if rare:
+            ids = [known[f] if f in known else rare[f] for f in fragments]
+        else:
+            ids = list(map(known.__getitem__, fragments))
         upto = np.searchsorted(starts, ends).tolist()
         return [b"".join(ids[i:j]) for i, j in zip([0, *upto[:-1]], upto, strict=True)]
 

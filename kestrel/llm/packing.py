@@ -25,7 +25,7 @@ SEQUENCE_TOKENS = 4096
 # longer to plan.
 CLASS_TOKENS = 16
 # Rows ranked together in one task.
-ROWS_PER_RANKING = 50_000
+ROWS_PER_RANKING = 5_000
 
 
 def token_pieces(
