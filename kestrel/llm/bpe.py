@@ -20,24 +20,25 @@ from kestrel.llm.fragments import FragmentEncoder, byte_alphabet, token_bytes
 ROWS_AT_ONCE = 256
 
 
-def encode(text: Column | str, tokenizer: str) -> Column:
+def _rows(batch: pa.Array) -> Iterator:
+    """The values of a batch, a few at a time: as Python objects, all would take too much memory."""
+    for k in range(0, len(batch), ROWS_AT_ONCE):
+        yield from batch.slice(k, ROWS_AT_ONCE).to_pylist()
+
+
+def encode(text: Column | str, tokenizer: str, remembered: int = 200_000) -> Column:
     """The packed ids of each whole text under the vocabulary file ``tokenizer``.
 
     Same ids as the tokenizers library gives with ``add_special_tokens=False``, neither truncated
-    nor padded. Null and empty texts have no ids (empty binary).
+    nor padded. Null and empty texts have no ids (empty binary). Each Python worker keeps the ids
+    of about ``remembered`` fragments, at some 250 bytes each; more of them save time.
     """
 
     @F.arrow_udf("binary")
     def packed_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = FragmentEncoder.of(tokenizer)
+        encoder = FragmentEncoder.of(tokenizer, remembered)
         for batch in batches:
-            # A few rows at a time: as Python text, a whole batch takes several times its size.
-            rows = (
-                text
-                for k in range(0, len(batch), ROWS_AT_ONCE)
-                for text in batch.slice(k, ROWS_AT_ONCE).to_pylist()
-            )
-            yield pa.array(encoder.encode(rows), pa.binary())
+            yield pa.array(encoder.encode(_rows(batch)), pa.binary())
 
     return packed_ids(text)
 
@@ -71,7 +72,7 @@ def decode(ids: Column | str, tokenizer: str) -> Column:
                     else b"".join(map(piece, np.frombuffer(packed, "<u4").tolist())).decode(
                         errors="replace"
                     )
-                    for packed in batch.to_pylist()
+                    for packed in _rows(batch)
                 ),
                 pa.string(),
             )

@@ -78,7 +78,7 @@ class FragmentEncoder:
     About ``remembered`` fragments are kept, the first ones met, which are the common ones.
     """
 
-    def __init__(self, path: str, remembered: int = 700_000):
+    def __init__(self, path: str, remembered: int):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -105,10 +105,10 @@ class FragmentEncoder:
         self.remembered = remembered
 
     @staticmethod
-    @lru_cache(maxsize=2)
-    def of(path: str) -> FragmentEncoder:
+    @lru_cache(maxsize=1)
+    def of(path: str, remembered: int) -> FragmentEncoder:
         """The encoder that the tasks of one worker process share."""
-        return FragmentEncoder(path)
+        return FragmentEncoder(path, remembered)
 
     def _learn(self, fragments: list[bytes]) -> dict[bytes, bytes]:
         encoded = self.tokenizer.encode_batch_fast(
