@@ -20,6 +20,8 @@ import numpy as np
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
 # Text encoded together; bounds the fragments held at a time.
 CHUNK_BYTES = 1_000_000
+# Fragments handed to the tokenizer together: what it returns takes over a kilobyte for each.
+LEARNT_AT_ONCE = 4096
 # A byte that UTF-8 never uses.
 SEPARATOR = 0xFF
 
@@ -141,8 +143,9 @@ class FragmentEncoder:
         parted[np.arange(len(raw)) + np.cumsum(cut[:-1])] = raw
         fragments = list(filter(None, parted.tobytes().split(bytes([SEPARATOR]))))
         known, rare = self.known, {}
-        if new := set(fragments).difference(known):
-            rare = self._learn(list(new))
+        if new := list(set(fragments).difference(known)):
+            for k in range(0, len(new), LEARNT_AT_ONCE):
+                rare.update(self._learn(new[k : k + LEARNT_AT_ONCE]))
             if len(known) < self.remembered:
                 known.update(rare)
                 rare = {}
