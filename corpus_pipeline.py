@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, one written stage after the other.
 
 Each stage takes (spark, docs, folder of tables) and returns the documents that go on; the last
-one returns where their tokens go.
+one returns their tokens and the place of each in the sequences.
 """
 
 from __future__ import annotations

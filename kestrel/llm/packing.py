@@ -4,7 +4,7 @@ Documents longer than a sequence are cut; what remains of each is an item to pac
 counted by length class, a cutting-stock program finds patterns of classes that fill sequences
 (`cutting_stock`), and the items of each class, ranked, take the places that the patterns have
 for them. Only the class counts and the patterns pass through the driver; their number depends on
-the sequence length alone.
+the sequence length alone. Places are worked out without the tokens, which then move to them once.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 
 from kestrel.llm.bpe import encode
 from kestrel.llm.cutting_stock import fill_bins
-from kestrel.operators.partitioning import cut_lineage
+from kestrel.session import scratch_path
 
 SEQUENCE_TOKENS = 4096
 # Lengths are rounded up to multiples of this to find patterns; finer classes pad less and take
@@ -80,17 +80,20 @@ def pack(
 
     Adds ``sequence_id`` and ``offset``: from 0 without gaps, sequences and places within each.
     Other columns stay; columns of these names are replaced. No rows give no sequences. The
-    returned rows come from a checkpoint, so placing and reading them again gives the same.
+    returned rows are read from files in the checkpoint folder, so reading them again gives the same.
     """
     spark = items.sparkSession
-    rows = cut_lineage(
-        items.drop("sequence_id", "offset").withColumns(
-            {
-                "_row": F.monotonically_increasing_id(),
-                "_class": F.ceil(F.col("length") / class_tokens).cast("int"),
-            }
-        )
+    numbered = items.drop("sequence_id", "offset").withColumns(
+        {
+            "_row": F.monotonically_increasing_id(),
+            "_class": F.ceil(F.col("length") / class_tokens).cast("int"),
+        }
     )
+    # Parquet files are compressed, and placing reads only the columns it needs from them.
+    path = scratch_path(spark, "items-to-pack")
+    numbered.write.parquet(path)
+    stored = spark.read.schema(numbered.schema).parquet(path)
+    rows = stored.select("_row", "_class", "length")
     counts = {r["_class"]: r["count"] for r in rows.groupBy("_class").count().collect()}
     places = _places(spark, counts, capacity // class_tokens)
 
@@ -119,17 +122,21 @@ def pack(
     in_sequence = Window.partitionBy("sequence_id").orderBy("_row")
     upto = F.sum("length").over(in_sequence.rowsBetween(Window.unboundedPreceding, 0))
     kept = [c for c in items.columns if c not in ("sequence_id", "offset")]
-    return placed.withColumn("offset", upto - F.col("length")).select(
-        *kept, "sequence_id", "offset"
-    )
+    found = placed.select("_row", "sequence_id", (upto - F.col("length")).alias("offset"))
+    return stored.join(found, "_row").select(*kept, "sequence_id", "offset")
 
 
 def packed_documents(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """Where every token of every document goes: pieces by sequence and offset, without the ids."""
-    return pack(token_pieces(documents, tokenizer, end_id).drop("ids"))
+    """The tokens of every document, in pieces with the sequence and offset that each goes to.
+
+    The ``ids`` of a sequence's pieces, joined by ``offset``, are the sequence.
+    """
+    return pack(token_pieces(documents, tokenizer, end_id))
 
 
 def packed_documents_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The packed pieces with a checksum of their ids in place of the ids."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packed_documents(documents, tokenizer, end_id=2)
+    packed = packed_documents(documents, tokenizer, end_id=2)
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -51,6 +51,20 @@ def test_every_token_has_one_place(spark, odd_documents, no_documents):
     assert packing.packed_documents(no_documents, WORDS, 2).count() == 0
 
 
+def test_packed_sequences_hold_the_tokens_of_every_document(spark):
+    texts = [f"The {n} cats sat on the mat. " * (40 * n) for n in range(1, 30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    plain, sequences, documents = Tokenizer.from_file(WORDS), {}, {}
+    rows = packing.packed_documents(docs, WORDS, end_id=2).collect()
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        sequences.setdefault(r.sequence_id, []).extend(np.frombuffer(r.ids, "<u4").tolist())
+    for r in sorted(rows, key=lambda r: (r.doc_id, r.start)):
+        held = sequences[r.sequence_id][r.offset : r.offset + r.length]
+        documents.setdefault(r.doc_id, []).extend(held)
+    for doc_id, text in enumerate(texts):
+        assert documents[doc_id] == [*plain.encode(text, add_special_tokens=False).ids, 2]
+
+
 def test_many_items_leave_little_padding(spark):
     items = spark.range(20_000).select(
         (F.pmod(F.xxhash64("id"), F.lit(1500)) + 1).alias("length"), F.lit("x").alias("offset")
