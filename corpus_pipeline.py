@@ -34,8 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind; n_chars is that of the new text."""
-    finder = personal_data.learn_patterns(docs)
-    redacted = docs.withColumn("text", finder.redact("text"))
+    redacted = personal_data.redact(docs, personal_data.learn_patterns(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

@@ -5,16 +5,19 @@ are patterns such as "call me at": a pattern is as reliable as the share of its
 identifiers, and something that only looks like an identifier is as credible as the best pattern
 that announces it. Each round of scoring lets reliable patterns vouch for new identifiers, which
 in turn support further patterns. Reliable patterns then find identifiers that break the form.
+
+Patterns are tables (kind, first, second) of any length. Python code only has a bitmap of fixed
+size that tells which words may be a pattern; joins with the tables decide.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.partitioning import cut_lineage
@@ -38,6 +41,10 @@ PUNCTUATION = ".,;:!?\"'()[]<>"
 # Characters before an identifier that are searched for the two words announcing it.
 CONTEXT_CHARS = 80
 
+PATTERN = ["kind", "first", "second"]
+# Bits of the map of patterns: 2 MB, with few false hits up to some million patterns.
+MAP_BITS = 1 << 24
+
 Span = tuple[str, int, int]
 SPANS = "array<struct<kind: string, start: int, end: int, strict: boolean>>"
 
@@ -110,56 +117,109 @@ def announcing(text: str, start: int) -> tuple[str, str] | None:
     return (words[-2], words[-1]) if before[-1:].isspace() and len(words) > 2 else None
 
 
-@dataclass(frozen=True)
-class PersonalDataFinder:
-    """Strict forms, and the (kind, word, word) patterns that announce other identifiers."""
+class PatternMap:
+    """Tells which two words may be in a table of patterns; it never misses one that is."""
 
-    patterns: frozenset[tuple[str, str, str]] = frozenset()
+    def __init__(self, patterns: DataFrame) -> None:
+        # Spark numbers the bits from 1 and puts 32768 of them in a bucket.
+        bit = F.crc32(F.concat_ws(" ", "first", "second")) % MAP_BITS + 1
+        buckets = (
+            patterns.select(bit.alias("bit"))
+            .groupBy(F.bitmap_bucket_number("bit").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+            .collect()
+        )
+        bits = bytearray(MAP_BITS // 8 if buckets else 0)
+        for r in buckets:
+            bits[4096 * (r["bucket"] - 1) : 4096 * r["bucket"]] = r["bits"]
+        self.bits = bytes(bits)
 
-    def find(self, text: str | None) -> list[tuple[str, int, int, bool]]:
-        """Spans by kind and start, each with whether it has the strict form."""
-        strict = strict_spans(text or "")
-        spans = [(*s, True) for s in strict]
-        if self.patterns and text and MARKED.search(text):
-            for kind, start, end in loose_spans(text, strict):
-                if (words := announcing(text, start)) and (kind, *words) in self.patterns:
-                    spans.append((kind, start, end, False))
-        return sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))
+    def __bool__(self) -> bool:
+        return bool(self.bits)
 
-    def spans(self, text: Column | str) -> Column:
-        """All personal data in a text, in code points; null and empty texts have none."""
+    def __contains__(self, words: tuple[str, str]) -> bool:
+        bit = zlib.crc32(" ".join(words).encode()) % MAP_BITS
+        return bool(self.bits and self.bits[bit >> 3] >> (bit & 7) & 1)
 
-        @F.arrow_udf(SPANS)
-        def personal(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            names = ("kind", "start", "end", "strict")
-            form = pa.list_(
-                pa.struct(list(zip(names, (pa.string(), pa.int32(), pa.int32(), pa.bool_()), strict=True)))
-            )
-            for batch in batches:
-                found = (self.find(t) for t in batch.to_pylist())
-                yield pa.array([[dict(zip(names, s, strict=True)) for s in f] for f in found], form)
 
-        return personal(text)
+def _structs(**kinds: pa.DataType) -> pa.DataType:
+    return pa.list_(pa.struct(list(kinds.items())))
 
-    def redact(self, text: Column | str) -> Column:
-        """The text with each identifier replaced by its kind in angle brackets; null stays null."""
 
-        def without(value: str | None) -> str | None:
-            if value is None:
-                return None
-            parts, done = [], 0
-            for kind, start, end, _ in sorted(self.find(value), key=lambda s: (s[1], -s[2])):
-                if start >= done:
-                    parts += [value[done:start], f"<{kind}>"]
-                done = max(done, end)
-            return "".join([*parts, value[done:]])
+def _found(documents: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``documents`` with ``_strict`` and ``_loose``: the identifiers in ``text`` by their form.
 
-        @F.arrow_udf("string")
-        def redacted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for batch in batches:
-                yield pa.array(map(without, batch.to_pylist()), pa.string())
+    Both hold kind, start, end and strict. Only documents with words that may be a pattern before
+    something like an identifier are moved to meet ``patterns``.
+    """
+    known = PatternMap(patterns)
+    form = _structs(
+        kind=pa.string(), start=pa.int32(), end=pa.int32(), strict=pa.bool_(), first=pa.string(), second=pa.string()
+    )
+    names = [f.name for f in form.value_type]
+
+    @F.arrow_udf(
+        "array<struct<kind: string, start: int, end: int, strict: boolean, first: string, second: string>>"
+    )
+    def candidates(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            rows = []
+            for text in batch.to_pylist():
+                strict = strict_spans(text or "")
+                found = [(*s, True, None, None) for s in strict]
+                if known and text and MARKED.search(text):
+                    for span in loose_spans(text, strict):
+                        if (words := announcing(text, span[1])) and words in known:
+                            found.append((*span, False, *words))
+                rows.append([dict(zip(names, f, strict=True)) for f in found])
+            yield pa.array(rows, form)
+
+    # Spark would repeat a deterministic function in the filters below.
+    marked = documents.withColumn("_all", candidates.asNondeterministic()("text"))
+    if not known:
+        return marked.withColumnRenamed("_all", "_strict").withColumn("_loose", F.lit(None).cast(SPANS))
+    # Equal texts hold the same identifiers, so the text's digest is the key, not an id.
+    unsure = marked.filter("exists(_all, s -> not s.strict)").withColumn("_text", F.sha2("text", 256))
+    vouched = (
+        unsure.select("_text", F.explode(F.expr("filter(_all, s -> not s.strict)")).alias("s"))
+        .select("_text", "s.*")
+        .distinct()
+        .join(patterns, PATTERN, "left_semi")
+        .groupBy("_text")
+        .agg(F.collect_list(F.struct("kind", "start", "end", "strict")).alias("_loose"))
+    )
+    settled = marked.filter("not exists(_all, s -> not s.strict)")
+    return (
+        settled.withColumn("_loose", F.lit(None).cast(SPANS))
+        .unionByName(unsure.join(vouched, "_text", "left").drop("_text"))
+        .withColumn("_strict", F.expr("filter(_all, s -> s.strict)"))
+        .drop("_all")
+    )
 
-        return redacted(text)
+
+def redact(documents: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``documents`` with each identifier in ``text`` replaced by its kind in angle brackets.
+
+    Null texts stay null.
+    """
+
+    def without(value: str | None, strict: list[dict], loose: list[dict] | None) -> str | None:
+        if value is None:
+            return None
+        found = strict + (loose or [])
+        parts, done = [], 0
+        for s in sorted(found, key=lambda s: (s["start"], -s["end"])):
+            if s["start"] >= done:
+                parts += [value[done : s["start"]], f"<{s['kind']}>"]
+            done = max(done, s["end"])
+        return "".join([*parts, value[done:]])
+
+    @F.arrow_udf("string")
+    def redacted(*columns: pa.Array) -> pa.Array:
+        return pa.array(map(without, *(c.to_pylist() for c in columns)), pa.string())
+
+    found = _found(documents, patterns)
+    return found.withColumn("text", redacted("text", "_strict", "_loose")).drop("_strict", "_loose")
 
 
 def _announced(documents: DataFrame) -> DataFrame:
@@ -190,34 +250,24 @@ def _announced(documents: DataFrame) -> DataFrame:
 
 
 def learn_patterns(
-    documents: DataFrame,
-    reliable: float = 0.8,
-    least_seeds: int = 5,
-    least_share: float = 0.001,
-    rounds: int = 3,
-) -> PersonalDataFinder:
-    """Learn from ``documents`` which words announce personal data.
-
-    A pattern needs ``least_seeds`` different seeds before it, and ``least_share`` of those of its
-    kind, so that no more than ``1 / least_share`` patterns of a kind can exist. It is accepted if
-    identifiers follow in a share of ``reliable`` of all its uses, plain words included.
+    documents: DataFrame, reliable: float = 0.8, least_seeds: int = 5, rounds: int = 3
+) -> DataFrame:
+    """Learn from ``documents`` which words announce personal data: kind, first, second.
+
+    A pattern needs ``least_seeds`` different seeds after it. It is accepted if identifiers follow
+    in a share of ``reliable`` of all its uses, plain words included.
     """
-    pattern = ["kind", "first", "second"]
     edges = cut_lineage(_announced(documents))
-    seeds = edges.filter("seed")
-    kinds = seeds.groupBy("kind").agg(F.countDistinct("found").alias("all_seeds"))
-    supported = (
-        seeds.groupBy(*pattern)
+    supported = cut_lineage(
+        edges.filter("seed")
+        .groupBy(*PATTERN)
         .agg(F.count("*").alias("seeds"))
-        .join(F.broadcast(kinds), "kind")
-        .filter((F.col("seeds") >= least_seeds) & (F.col("seeds") >= least_share * F.col("all_seeds")))
-        .select(*pattern)
-        .collect()
+        .filter(F.col("seeds") >= least_seeds)
+        .select(*PATTERN)
     )
-    if not supported:
-        return PersonalDataFinder()
-    spark = documents.sparkSession
-    pairs = {(r["first"], r["second"]) for r in supported}
+    pairs = PatternMap(supported)
+    if not pairs:
+        return supported
 
     @F.arrow_udf("array<struct<first: string, second: string>>")
     def uses_in(texts: pa.Array) -> pa.Array:
@@ -226,39 +276,44 @@ def learn_patterns(
             words = (text or "").lower().split()
             used = filter(pairs.__contains__, zip(words, words[1:], strict=False))
             rows.append([{"first": a, "second": b} for a, b in used])
-        return pa.array(
-            rows, pa.list_(pa.struct([("first", pa.string()), ("second", pa.string())]))
-        )
+        return pa.array(rows, _structs(first=pa.string(), second=pa.string()))
 
     totals = (
         documents.select(F.explode(uses_in("text")).alias("p"))
         .groupBy("p.first", "p.second")
         .agg(F.count("*").alias("total"))
     )
-    known = spark.createDataFrame(supported).join(totals, ["first", "second"])
-    graph = cut_lineage(edges.join(F.broadcast(known), pattern))
-    credible = F.when(F.col("seed"), 1.0).otherwise(0.0)
-    scored = graph.withColumn("credible", credible)
+    known = supported.join(totals, ["first", "second"])
+    graph = cut_lineage(edges.join(known, PATTERN))
+    scored = graph.withColumn("credible", F.when(F.col("seed"), 1.0).otherwise(0.0))
     for _ in range(rounds):
-        reliability = scored.groupBy(*pattern).agg(
+        reliability = scored.groupBy(*PATTERN).agg(
             (F.sum(F.col("uses") * F.col("credible")) / F.first("total")).alias("reliability")
         )
-        vouched = graph.join(F.broadcast(reliability), pattern)
+        vouched = graph.join(reliability, PATTERN)
         best = vouched.groupBy("kind", "found").agg(F.max("reliability").alias("best"))
         scored = graph.join(best, ["kind", "found"]).withColumn(
             "credible", F.when(F.col("seed"), 1.0).otherwise(F.least(F.col("best"), F.lit(1.0)))
         )
-    accepted = reliability.filter(F.col("reliability") >= reliable).select(*pattern).collect()
-    return PersonalDataFinder(frozenset(map(tuple, accepted)))
+    return cut_lineage(reliability.filter(F.col("reliability") >= reliable).select(*PATTERN))
 
 
-def personal_data(documents: DataFrame, finder: PersonalDataFinder) -> DataFrame:
+def personal_data(documents: DataFrame, patterns: DataFrame) -> DataFrame:
     """Per document how many identifiers of each strict form it has, and where all of them are.
 
     ``base_sha256`` is the digest of the strict ones written as in ``spans``: ``kind:start:end``,
     joined by commas.
     """
-    found = documents.select("doc_id", finder.spans("text").alias("found"))
+    both = "concat({}, coalesce({}, array()))".format(
+        *(f"transform({c}, s -> struct(s.kind, s.start, s.end, s.strict))" for c in ("_strict", "_loose"))
+    )
+    kinds = ", ".join(f"'{k}'" for k in KINDS)
+    by_kind = f"flatten(transform(array({kinds}), k -> array_sort(filter(_both, s -> s.kind = k))))"
+    found = (
+        _found(documents.select("doc_id", "text"), patterns)
+        .withColumn("_both", F.expr(both))
+        .select("doc_id", F.expr(by_kind).alias("found"))
+    )
     written = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
     strict = "filter(found, s -> s.strict)"
     return found.select(

@@ -72,15 +72,31 @@ def test_words_that_announce_numbers_find_unusual_ones(spark, odd_documents, no_
     texts = [f"You can ring me at +1 555 010 {n:04d} today." for n in range(30)]
     texts += ["You can ring me at 555-010-0042 today.", "We saw 555-010-0042 birds."]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
-    finder = personal_data.learn_patterns(docs)
-    assert ("phone", "me", "at") in finder.patterns
-    found = {r.doc_id: r for r in personal_data.personal_data(docs, finder).collect()}
+    patterns = personal_data.learn_patterns(docs)
+    assert ("phone", "me", "at") in set(map(tuple, patterns.collect()))
+    found = {r.doc_id: r for r in personal_data.personal_data(docs, patterns).collect()}
     assert found[30].spans == "phone:19:31" and found[30].n_phone == 0
     assert found[31].spans == "" and found[0].n_phone == 1
-    redacted = docs.filter("doc_id = 30").select(finder.redact("text")).first()[0]
+    redacted = personal_data.redact(docs.filter("doc_id = 30"), patterns).first().text
     assert redacted == "You can ring me at <phone> today."
-    assert personal_data.personal_data(odd_documents, finder).count() == 8
-    assert personal_data.learn_patterns(no_documents).patterns == frozenset()
+    assert personal_data.personal_data(odd_documents, patterns).count() == 8
+    assert personal_data.learn_patterns(no_documents).collect() == []
+
+
+def test_rare_phrases_count_beside_a_source_full_of_addresses(spark):
+    # Made-up addresses: one source has thousands, another announces only six.
+    texts = [" ".join(f"u{n}@a{k}.example" for n in range(100)) for k in range(80)]
+    texts = [f"Members on the list: {t}" for t in texts]
+    texts += [" ".join(f"then m{k} {n} wrote to x{k}q{n}@b.example today" for n in range(100)) for k in range(80)]
+    texts += [f"For help please write to help{n}@c.example now." for n in range(6)]
+    texts += ["For help please mail to me_at@home now."]
+    texts += [f"You may reach us via desk{n}@d.example now." for n in range(6)]
+    texts += ["You may reach us via desk@intranet now."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    patterns = personal_data.learn_patterns(docs)
+    assert ("email", "us", "via") in set(map(tuple, patterns.collect()))
+    last = personal_data.redact(docs.filter(f"doc_id = {len(texts) - 1}"), patterns).first().text
+    assert last == "You may reach us via <email> now."
 
 
 def test_addresses_and_rules(spark):
