@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from kestrel.operators.partitioning import cut_lineage
 
@@ -33,9 +34,11 @@ MARKED = re.compile(r"[0-9@]")
 LOOSE = {
     "email": re.compile(r"[^\s@]+@[^\s@]+"),
     "ip": re.compile(r"[0-9a-fA-F]+(?:[.:][0-9a-fA-F]*){3,7}"),
-    "card": re.compile(r"(?:[0-9]-?){11,18}[0-9]"),
-    "phone": re.compile(r"(?:[0-9][-./]?){6,10}[0-9]"),
 }
+# Numbers may span words: groups of digits with blanks, brackets, dots, hyphens or slashes between.
+NUMBER = re.compile(r"(?:\(\+?[0-9]{1,6}\)|\+?[0-9])(?:[ \u00a0()./-]{0,3}[0-9]){0,18}")
+LAST_DIGIT = re.compile(r"[0-9](?=[.,;:!?\"'()\[\]<>]*(?:\s|$))")
+DIGITS = {"card": (12, 19), "phone": (7, 15)}
 WORD = re.compile(r"(?<!\S)\S*[0-9@]\S*")
 PUNCTUATION = ".,;:!?\"'()[]<>"
 # Characters before an identifier that are searched for the two words announcing it.
@@ -90,8 +93,28 @@ def strict_spans(text: str) -> list[Span]:
     return spans
 
 
+def _numbers(text: str, start: int, limit: int) -> Iterator[Span]:
+    """The longest card and phone number from ``start`` that end with a word before ``limit``."""
+    opened = start > 0 and text[start - 1] == "(" and NUMBER.match(text, start - 1)
+    number = opened or NUMBER.match(text, start)
+    if not number or number.end() - number.start() < DIGITS["phone"][0]:
+        return
+    digits, ends = 0, {}
+    for i in range(number.start(), min(number.end(), limit)):
+        if text[i] in "0123456789":
+            digits += 1
+            fitting = [k for k, (least, most) in DIGITS.items() if least <= digits <= most]
+            if fitting and LAST_DIGIT.match(text, i):
+                ends |= dict.fromkeys(fitting, i + 1)
+    for kind, end in ends.items():
+        yield kind, number.start(), end
+
+
 def loose_spans(text: str, strict: list[Span]) -> Iterator[Span]:
-    """Words that look like an identifier and touch none of the ``strict`` ones."""
+    """What looks like an identifier, begins a word and touches none of the ``strict`` ones.
+
+    Numbers of one kind may overlap, since each of their words may be the one that is announced.
+    """
     taken = sorted((start, end) for _, start, end in strict)
     k = 0
     for m in WORD.finditer(text):
@@ -108,6 +131,7 @@ def loose_spans(text: str, strict: list[Span]) -> Iterator[Span]:
             if form.fullmatch(word):
                 yield kind, start, end
                 break
+        yield from _numbers(text, start, taken[k][0] if k < len(taken) else len(text))
 
 
 def announcing(text: str, start: int) -> tuple[str, str] | None:
@@ -180,11 +204,16 @@ def _found(documents: DataFrame, patterns: DataFrame) -> DataFrame:
         return marked.withColumnRenamed("_all", "_strict").withColumn("_loose", F.lit(None).cast(SPANS))
     # Equal texts hold the same identifiers, so the text's digest is the key, not an id.
     unsure = marked.filter("exists(_all, s -> not s.strict)").withColumn("_text", F.sha2("text", 256))
+    # Of numbers that overlap, the first is reported.
+    by_place = Window.partitionBy("_text", "kind").orderBy("start")
+    earlier = by_place.rowsBetween(Window.unboundedPreceding, -1)
     vouched = (
         unsure.select("_text", F.explode(F.expr("filter(_all, s -> not s.strict)")).alias("s"))
         .select("_text", "s.*")
         .distinct()
         .join(patterns, PATTERN, "left_semi")
+        .withColumn("_before", F.max("end").over(earlier))
+        .filter("_before is null or _before <= start")
         .groupBy("_text")
         .agg(F.collect_list(F.struct("kind", "start", "end", "strict")).alias("_loose"))
     )

@@ -83,6 +83,25 @@ def test_words_that_announce_numbers_find_unusual_ones(spark, odd_documents, no_
     assert personal_data.learn_patterns(no_documents).collect() == []
 
 
+def test_announced_numbers_may_hold_blanks_and_brackets(spark):
+    # Made-up numbers, and patterns as if they were learnt.
+    known = [("phone", "me", "at"), ("phone", "phone", "1"), ("phone", "my", "phone"), ("card", "card", "is")]
+    patterns = spark.createDataFrame(known, "kind string, first string, second string")
+    texts = {
+        "Ring me at 555 010 0042, please.": "Ring me at <phone>, please.",
+        "Ring me at (017) 555-7713.": "Ring me at <phone>.",
+        "Ring me at 0049 (30) 5550 100 42 2nd floor": "Ring me at <phone> 2nd floor",
+        "My card is 4111 1111 1111 1112 12/27": "My card is <card> 12/27",
+        "So my phone 1 555-010-0042": "So my phone <phone>",
+        "We saw 555 010 0042 birds at 12 30": "We saw 555 010 0042 birds at 12 30",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in personal_data.redact(docs, patterns).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+    spans = {r.doc_id: r.spans for r in personal_data.personal_data(docs, patterns).collect()}
+    assert spans[1] == "phone:11:25" and spans[4] == "phone:12:26"
+
+
 def test_rare_phrases_count_beside_a_source_full_of_addresses(spark):
     # Made-up addresses: one source has thousands, another announces only six.
     texts = [" ".join(f"u{n}@a{k}.example" for n in range(100)) for k in range(80)]
