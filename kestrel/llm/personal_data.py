@@ -41,7 +41,8 @@ LAST_DIGIT = re.compile(r"[0-9](?=[.,;:!?\"'()\[\]<>]*(?:\s|$))")
 DIGITS = {"card": (12, 19), "phone": (7, 15)}
 WORD = re.compile(r"(?<!\S)\S*[0-9@]\S*")
 PUNCTUATION = ".,;:!?\"'()[]<>"
-# Characters before an identifier that are searched for the two words announcing it.
+OPENING = "\"'([<"
+# Characters before an identifier that are searched first for the two words announcing it.
 CONTEXT_CHARS = 80
 
 PATTERN = ["kind", "first", "second"]
@@ -135,10 +136,22 @@ def loose_spans(text: str, strict: list[Span]) -> Iterator[Span]:
 
 
 def announcing(text: str, start: int) -> tuple[str, str] | None:
-    """The two words before a place that begins a word, in lower case."""
-    before = text[max(0, start - CONTEXT_CHARS) : start]
-    words = before.lower().split()
-    return (words[-2], words[-1]) if before[-1:].isspace() and len(words) > 2 else None
+    """The two words before the one that begins at ``start``, in lower case.
+
+    Quotes and brackets may open the word. Any two words with one after them are found, so that
+    the uses of a pattern can be compared with how often its words occur.
+    """
+    while start and text[start - 1] in OPENING:
+        start -= 1
+    if not start or not text[start - 1].isspace():
+        return None
+    searched = CONTEXT_CHARS
+    while True:
+        words = text[max(0, start - searched) : start].lower().split()
+        # The first word may be cut unless the text begins with it.
+        if len(words) > 2 or searched >= start:
+            return (words[-2], words[-1]) if len(words) >= 2 else None
+        searched *= 2
 
 
 class PatternMap:

@@ -102,6 +102,19 @@ def test_announced_numbers_may_hold_blanks_and_brackets(spark):
     assert spans[1] == "phone:11:25" and spans[4] == "phone:12:26"
 
 
+def test_two_words_at_the_start_of_a_text_announce(spark):
+    # Made-up numbers. Most uses of the phrase have nothing before them.
+    texts = [f"Call me +1 555 010 {n:04d}" for n in range(30)]
+    texts += [f"Please call me (+1 555 010 {n:04d})" for n in range(3)]
+    texts += ["Call me 555-010-0042", "x" * 100 + " me 555-010-0042", "me 555-010-0042"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    patterns = personal_data.learn_patterns(docs)
+    assert [tuple(r) for r in patterns.collect()] == [("phone", "call", "me")]
+    redacted = {r.doc_id: r.text for r in personal_data.redact(docs, patterns).collect()}
+    assert redacted[33] == "Call me <phone>" and redacted[35] == texts[35]
+    assert personal_data.announcing(texts[34], 104) == ("x" * 100, "me")
+
+
 def test_rare_phrases_count_beside_a_source_full_of_addresses(spark):
     # Made-up addresses: one source has thousands, another announces only six.
     texts = [" ".join(f"u{n}@a{k}.example" for n in range(100)) for k in range(80)]
