@@ -6,7 +6,7 @@ identifiers, and something that only looks like an identifier is as credible as
 that announces it. Each round of scoring lets reliable patterns vouch for new identifiers, which
 in turn support further patterns. Reliable patterns then find identifiers that break the form.
 
-Patterns are tables (kind, first, second) of any length. Python code only has a bitmap of fixed
+Patterns are tables (kind, first, second) of any length. Python code only has a set of bounded
 size that tells which words may be a pattern; joins with the tables decide.
 """
 
@@ -48,6 +48,8 @@ CONTEXT_CHARS = 80
 PATTERN = ["kind", "first", "second"]
 # Bits of the map of patterns: 2 MB, with few false hits up to some million patterns.
 MAP_BITS = 1 << 24
+# So many pairs of words are looked up in a plain set, which is faster than the map.
+MOST_IN_SET = 50_000
 
 Span = tuple[str, int, int]
 SPANS = "array<struct<kind: string, start: int, end: int, strict: boolean>>"
@@ -166,17 +168,22 @@ class PatternMap:
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
             .collect()
         )
-        bits = bytearray(MAP_BITS // 8 if buckets else 0)
+        bits = bytearray(MAP_BITS // 8)
         for r in buckets:
             bits[4096 * (r["bucket"] - 1) : 4096 * r["bucket"]] = r["bits"]
         self.bits = bytes(bits)
 
-    def __bool__(self) -> bool:
-        return bool(self.bits)
-
     def __contains__(self, words: tuple[str, str]) -> bool:
         bit = zlib.crc32(" ".join(words).encode()) % MAP_BITS
-        return bool(self.bits and self.bits[bit >> 3] >> (bit & 7) & 1)
+        return bool(self.bits[bit >> 3] >> (bit & 7) & 1)
+
+
+def _likely(patterns: DataFrame) -> frozenset[tuple[str, str]] | PatternMap | None:
+    """Holds the words of all ``patterns``, and few others if they are many; None without any."""
+    pairs = patterns.select("first", "second").distinct().limit(MOST_IN_SET + 1).collect()
+    if len(pairs) > MOST_IN_SET:
+        return PatternMap(patterns)
+    return frozenset(map(tuple, pairs)) or None
 
 
 def _structs(**kinds: pa.DataType) -> pa.DataType:
@@ -189,7 +196,7 @@ def _found(documents: DataFrame, patterns: DataFrame) -> DataFrame:
     Both hold kind, start, end and strict. Only documents with words that may be a pattern before
     something like an identifier are moved to meet ``patterns``.
     """
-    known = PatternMap(patterns)
+    known = _likely(patterns)
     form = _structs(
         kind=pa.string(), start=pa.int32(), end=pa.int32(), strict=pa.bool_(), first=pa.string(), second=pa.string()
     )
@@ -204,7 +211,7 @@ def _found(documents: DataFrame, patterns: DataFrame) -> DataFrame:
             for text in batch.to_pylist():
                 strict = strict_spans(text or "")
                 found = [(*s, True, None, None) for s in strict]
-                if known and text and MARKED.search(text):
+                if known is not None and text and MARKED.search(text):
                     for span in loose_spans(text, strict):
                         if (words := announcing(text, span[1])) and words in known:
                             found.append((*span, False, *words))
@@ -213,7 +220,7 @@ def _found(documents: DataFrame, patterns: DataFrame) -> DataFrame:
 
     # Spark would repeat a deterministic function in the filters below.
     marked = documents.withColumn("_all", candidates.asNondeterministic()("text"))
-    if not known:
+    if known is None:
         return marked.withColumnRenamed("_all", "_strict").withColumn("_loose", F.lit(None).cast(SPANS))
     # Equal texts hold the same identifiers, so the text's digest is the key, not an id.
     unsure = marked.filter("exists(_all, s -> not s.strict)").withColumn("_text", F.sha2("text", 256))
@@ -307,8 +314,8 @@ def learn_patterns(
         .filter(F.col("seeds") >= least_seeds)
         .select(*PATTERN)
     )
-    pairs = PatternMap(supported)
-    if not pairs:
+    pairs = _likely(supported)
+    if pairs is None:
         return supported
 
     @F.arrow_udf("array<struct<first: string, second: string>>")

@@ -83,7 +83,9 @@ def test_words_that_announce_numbers_find_unusual_ones(spark, odd_documents, no_
     assert personal_data.learn_patterns(no_documents).collect() == []
 
 
-def test_announced_numbers_may_hold_blanks_and_brackets(spark):
+@pytest.mark.parametrize("most_in_set", [0, 100])
+def test_announced_numbers_may_hold_blanks_and_brackets(spark, monkeypatch, most_in_set):
+    monkeypatch.setattr(personal_data, "MOST_IN_SET", most_in_set)
     # Made-up numbers, and patterns as if they were learnt.
     known = [("phone", "me", "at"), ("phone", "phone", "1"), ("phone", "my", "phone"), ("card", "card", "is")]
     patterns = spark.createDataFrame(known, "kind string, first string, second string")
