@@ -7,11 +7,14 @@ on, and each pass orders only what the passes before it left together:
 
 1. Every window has a lead: of the places where a long enough piece of it starts, the one whose
    first bytes have the smallest hash. Neighbouring windows mostly share theirs and form one run.
-2. Runs are ordered by their whole text. Equal runs are repeats, every window of them.
-3. The others are ordered by their lead's piece. Where no other run has it, no window repeats.
-4. Only what is still together, near the ends of repeated passages, is ordered window by window.
-
-Digits are hashes of 128 bits in the passes that decide that two texts are equal.
+   Runs are ordered by their lead's piece and their whole text. Equal runs are repeats.
+2. Where no other run has a run's piece, none of its windows repeats.
+3. What is left is cut into blocks of neighbouring windows, placed by the lead. They are ordered
+   by their core, the bytes that all windows of a block share, and by what lies on its sides.
+4. Only blocks with a common core and different sides, where repeated passages begin and end, are
+   ordered window by window. A window is its core and a part of the sides.
+
+Digits are hashes, but for the sides. Texts are told apart by 128-bit digests.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.session import scratch_path
@@ -33,13 +36,20 @@ PLACE_BITS = 20
 PLACES = np.uint64((1 << PLACE_BITS) - 1)
 # Texts turned into Python objects together.
 ROWS_AT_ONCE = 64
+# Neighbouring windows ordered together before single ones.
+BLOCK_WINDOWS = 16
 
-RUNS = "row bigint, first int, last int, piece bigint, text_a bigint, text_b bigint"
-WINDOWS = "row bigint, first int, known boolean, text_a bigint, text_b bigint"
+TEXT = ["text_a", "text_b"]
+CORE = ["core_a", "core_b"]
+RUNS = "text_a bigint, text_b bigint, first int, last int, piece bigint, whole bigint"
+BLOCKS = (
+    "text_a bigint, text_b bigint, known boolean, first int, last int, base int, "
+    "core_a bigint, core_b bigint, sides binary"
+)
 
 
 def _stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to the checkpoint folder and read back: compressed, and read by column."""
+    """``df`` written to the checkpoint folder and read back: compressed, and of a known size."""
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -73,14 +83,16 @@ def window_runs(data: bytes, ends: np.ndarray, length: int) -> tuple[np.ndarray,
     return starts[new], starts[np.append(new[1:], len(starts)) - 1], lead[new]
 
 
-def _digests(data: bytes, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """128-bit hashes of pieces of ``data``, as rows of two integers."""
-    pieces = (data[i:j] for i, j in zip(first.tolist(), end.tolist(), strict=True))
-    return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, pieces)), "<i8").reshape(-1, 2)
+def _names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]
+
+
+def _batch(columns: list, schema: str) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), _names(schema))
 
 
-def _parts(batch: pa.RecordBatch, length: int) -> Iterator[tuple[list, bytes, np.ndarray]]:
-    """Rows and texts searched together: (row, place in the text) of each, all bytes, their ends.
+def _parts(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, bytes, np.ndarray]]:
+    """Texts searched together: digest and place in the text of each part, all bytes, their ends.
 
     Long texts are cut into parts that overlap, so that every window is whole in one of them.
     """
@@ -89,94 +101,132 @@ def _parts(batch: pa.RecordBatch, length: int) -> Iterator[tuple[list, bytes, np
     owners, texts, size = [], [], 0
     for k in range(0, len(batch), ROWS_AT_ONCE):
         few = batch.slice(k, ROWS_AT_ONCE)
-        for row, text in zip(few.column(0).to_pylist(), few.column(1), strict=True):
-            data = text.as_buffer() if text.is_valid else b""
+        for a, b, text in zip(*(few.column(c).to_pylist() for c in range(2)), few.column(2), strict=True):
+            data = text.as_buffer()
             for at in range(0, len(data) - length + 1, step):
                 part = bytes(data[at : at + step + length - 1])
                 if size + len(part) > most:
-                    yield owners, b"".join(texts), np.cumsum([len(t) for t in texts])
+                    yield np.array(owners), b"".join(texts), np.cumsum([len(t) for t in texts])
                     owners, texts, size = [], [], 0
-                owners.append((row, at))
+                owners.append((a, b, at))
                 texts.append(part)
                 size += len(part)
     if texts:
-        yield owners, b"".join(texts), np.cumsum([len(t) for t in texts])
+        yield np.array(owners), b"".join(texts), np.cumsum([len(t) for t in texts])
 
 
 def _runs(texts: DataFrame, length: int) -> DataFrame:
-    """Every run of windows (`RUNS`) of ``texts`` (row, text)."""
+    """Every run of windows (`RUNS`) of ``texts`` (text_a, text_b, text)."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digest = xxhash.xxh3_64_intdigest
         for batch in batches:
             for owners, data, ends in _parts(batch, length):
                 first, last, lead = window_runs(data, ends, length)
                 part = np.searchsorted(ends, first, side="right")
-                row, at = np.array(owners, dtype=np.int64)[part].T
+                a, b, at = owners[part].T
                 shift = at - np.concatenate([[0], ends[:-1]])[part]
-                pieces = (data[i : i + PIECE_BYTES] for i in lead.tolist())
-                leads = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), "<u8", len(lead))
-                a, b = _digests(data, first, last + length).T
-                columns = [row, (first + shift).astype("i4"), (last + shift).astype("i4"), leads.view("i8"), a, b]
-                yield pa.RecordBatch.from_arrays(
-                    list(map(pa.array, columns)), ["row", "first", "last", "piece", "text_a", "text_b"]
-                )
+                pieces = (data[i : i + min(PIECE_BYTES, length)] for i in lead.tolist())
+                wholes = (data[i : j + length] for i, j in zip(first.tolist(), last.tolist(), strict=True))
+                hashes = [np.fromiter(map(digest, x), "<u8", len(lead)).view("<i8") for x in (pieces, wholes)]
+                spans = [(x + shift).astype("i4") for x in (first, last)]
+                yield _batch([a, b, *spans, *hashes], RUNS)
 
     return texts.mapInArrow(search, RUNS)
 
 
-def _windows(texts: DataFrame, length: int) -> DataFrame:
-    """The single windows (`WINDOWS`) of the ``runs`` listed beside each text."""
+def _cut_run(run: dict, data: bytes, lead: int, length: int) -> Iterator[tuple]:
+    """The blocks of a run whose bytes are ``data``: known, first, last, base, core and sides.
+
+    ``base`` is where the block's first window starts, be it part of the run or not.
+    """
+    begin, size = run["first"], run["last"] - run["first"]
+    reach = BLOCK_WINDOWS - 1
+    padded = bytes(reach) + data + bytes(reach)
+    for block in range((lead - size) // BLOCK_WINDOWS, lead // BLOCK_WINDOWS + 1):
+        latest = lead - block * BLOCK_WINDOWS
+        base = latest - reach
+        core = xxhash.xxh3_128_digest(data[latest : base + length])
+        sides = padded[latest : latest + reach] + padded[reach + base + length : reach + latest + length]
+        yield run["known"], begin + max(base, 0), begin + min(latest, size), begin + base, core, sides
+
+
+def _blocks(texts: DataFrame, length: int) -> DataFrame:
+    """The blocks of windows (`BLOCKS`) of the ``runs`` listed beside each text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        together = max((1 << PLACE_BITS) // (2 * length), 1)
         for batch in batches:
             for k in range(len(batch)):
-                row, text, runs = (batch.column(c)[k] for c in range(3))
-                data, runs = bytes(text.as_buffer()), runs.as_py()
-                for few in (runs[i : i + ROWS_AT_ONCE] for i in range(0, len(runs), ROWS_AT_ONCE)):
-                    first = np.concatenate([np.arange(r["first"], r["last"] + 1) for r in few])
-                    sizes = [r["last"] - r["first"] + 1 for r in few]
-                    known = np.repeat([r["known"] for r in few], sizes)
-                    a, b = _digests(data, first, first + length).T
-                    columns = [np.full(len(first), row.as_py()), first.astype("i4"), known, a, b]
-                    yield pa.RecordBatch.from_arrays(
-                        list(map(pa.array, columns)), ["row", "first", "known", "text_a", "text_b"]
-                    )
-
-    return texts.mapInArrow(cut, WINDOWS)
+                a, b, text, runs = (batch.column(c)[k] for c in range(4))
+                data, runs = text.as_buffer(), runs.as_py()
+                for few in (runs[i : i + together] for i in range(0, len(runs), together)):
+                    parts = [bytes(data[r["first"] : r["last"] + length]) for r in few]
+                    ends = np.cumsum([len(p) for p in parts])
+                    leads = window_runs(b"".join(parts), ends, length)[2] - np.append(0, ends[:-1])
+                    found = [
+                        block
+                        for run, part, lead in zip(few, parts, leads.tolist(), strict=True)
+                        for block in _cut_run(run, part, lead, length)
+                    ]
+                    known, first, last, base, core, sides = zip(*found, strict=True)
+                    cores = np.frombuffer(b"".join(core), "<i8").reshape(-1, 2).T
+                    places = [np.array(x, "i4") for x in (first, last, base)]
+                    text_key = [np.full(len(found), x.as_py()) for x in (a, b)]
+                    yield _batch([*text_key, known, *places, *cores, sides], BLOCKS)
+
+    return texts.mapInArrow(cut, BLOCKS)
+
+
+def _shared(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys`` of several rows, not all of them known to be repeats."""
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("n"), F.min("known").alias("known"))
+    return groups.filter("n > 1 and not known").select(*keys, F.lit(True).alias("shared"))
 
 
 def _single_windows(texts: DataFrame, length: int) -> DataFrame:
-    """Runs of windows that occur once among all ``texts`` (row, text): row, first, last."""
+    """Runs of windows that occur once among all texts: text_a, text_b, first, last."""
+
+    def distinct(rows: DataFrame, keys: list[str], kept: list[str]) -> DataFrame:
+        """One row for equal ones, known if there are several or one is."""
+        several = (F.count("*") > 1) | F.max("known")
+        return rows.groupBy(*keys).agg(several.alias("known"), *[F.first(c).alias(c) for c in kept])
+
+    span = [*TEXT, "first", "last"]
+    runs = distinct(_runs(texts, length).withColumn("known", F.lit(False)), ["piece", "whole"], span)
+    runs = _stored(runs.drop("whole"), "window-runs")
     runs = _stored(
-        _runs(texts, length)
-        .groupBy("text_a", "text_b")
-        .agg(
-            (F.count("*") > 1).alias("known"),
-            *[F.first(c).alias(c) for c in ("row", "first", "last", "piece")],
-        )
-        .drop("text_a", "text_b"),
-        "window-runs",
+        runs.join(_shared(runs, ["piece"]), "piece", "left")
+        .filter("shared or not known")
+        .select(*span, "known", F.col("shared").isNotNull().alias("shared")),
+        "sorted-window-runs",
     )
-    # A piece in several different runs may be part of the same windows in them.
-    shared = (
-        runs.groupBy("piece")
-        .agg(F.count("*").alias("runs"), F.min("known").alias("known"))
-        .filter("runs > 1 and not known")
-        .select("piece")
-    )
-    alone = runs.filter("not known").join(shared, "piece", "left_anti").select("row", "first", "last")
-    unsure = (
-        runs.join(shared, "piece", "left_semi")
-        .groupBy("row")
-        .agg(F.collect_list(F.struct("first", "last", "known")).alias("runs"))
+    # Spark weighs the stored runs and moves the texts only where there are many.
+    unsure = runs.filter("shared").select(*span, "known")
+    by_text = unsure.groupBy(*TEXT).agg(F.collect_list(F.struct("first", "last", "known")).alias("runs"))
+    blocks = _blocks(texts.join(by_text, TEXT).select(*TEXT, "text", "runs"), length)
+    blocks = _stored(distinct(blocks, [*CORE, "sides"], [*span, "base"]), "window-blocks")
+    blocks = blocks.join(_shared(blocks, CORE), CORE, "left")
+    place = F.col("start") - F.col("base")
+    windows = (
+        blocks.filter("shared")
+        .withColumn("start", F.explode(F.sequence("first", "last")))
+        .select(
+            *CORE,
+            place.alias("place"),
+            F.substring("sides", place + 1, F.lit(BLOCK_WINDOWS - 1)).alias("side"),
+            "known",
+            *TEXT,
+            "start",
+        )
     )
-    once = (
-        _windows(texts.join(unsure, "row").select("row", "text", "runs"), length)
-        .groupBy("text_a", "text_b")
-        .agg(F.count("*").alias("n"), *[F.first(c).alias(c) for c in ("row", "first", "known")])
-        .filter("n = 1 and not known")
+    windows = distinct(windows, [*CORE, "place", "side"], [*TEXT, "start"]).filter("not known")
+    return (
+        runs.filter("not shared")
+        .select(*span)
+        .unionByName(blocks.filter("shared is null and not known").select(*span))
+        .unionByName(windows.select(*TEXT, F.col("start").alias("first"), F.col("start").alias("last")))
     )
-    return alone.unionByName(once.select("row", "first", F.col("first").alias("last")))
 
 
 def removed_spans(size: int, single: list[tuple[int, int]], length: int) -> list[tuple[int, int]]:
@@ -204,14 +254,12 @@ def without_repeats(documents: DataFrame, length: int = REPEATED_BYTES) -> DataF
     rows each count as a text.
     """
     named = documents.drop("kept", "n_bytes", "n_removed", "removed")
-    others = F.struct(F.lit(0).alias("text"), *[F.col(c) for c in named.columns if c != "text"])
-    rows = _stored(
-        named.select(F.monotonically_increasing_id().alias("row"), "text", others.alias("others")),
-        "texts-with-repeats",
-    )
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    digest = [F.xxhash64("text"), F.xxhash64(F.lit(1), "text")]
+    texts = named.filter(size >= length).select(*map(Column.alias, digest, TEXT), "text")
     single = (
-        _single_windows(rows.select("row", "text"), length)
-        .groupBy("row")
+        _single_windows(texts, length)
+        .groupBy(*TEXT)
         .agg(F.collect_list(F.struct("first", "last")).alias("single"))
     )
 
@@ -230,17 +278,17 @@ def without_repeats(documents: DataFrame, length: int = REPEATED_BYTES) -> DataF
             [pa.array(kept, pa.binary()), pa.array(removed, span)], ["kept", "removed"]
         )
 
-    found = rows.join(single, "row", "left").withColumn("cut", cut("text", "single"))
-    columns = [
-        "text" if c == "text" else F.col("others").getField(c).alias(c) for c in named.columns
-    ]
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    whole = F.struct(*[F.col(c) for c in named.columns]).alias("document")
+    rows = named.select(*map(Column.alias, digest, TEXT), whole)
+    found = rows.join(single, TEXT, "left").select(
+        "document.*", cut("document.text", "single").alias("_cut")
+    )
     return found.select(
-        *columns,
-        "cut.kept",
+        *named.columns,
+        F.col("_cut.kept").alias("kept"),
         size.alias("n_bytes"),
-        (size - F.octet_length("cut.kept")).alias("n_removed"),
-        "cut.removed",
+        (size - F.octet_length("_cut.kept")).alias("n_removed"),
+        F.col("_cut.removed").alias("removed"),
     )
 
 
