@@ -15,16 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.batches import rows
 from kestrel.llm.fragments import FragmentEncoder, byte_alphabet, token_bytes
 
-ROWS_AT_ONCE = 256
-
-
-def _rows(batch: pa.Array) -> Iterator:
-    """The values of a batch, a few at a time: as Python objects, all would take too much memory."""
-    for k in range(0, len(batch), ROWS_AT_ONCE):
-        yield from batch.slice(k, ROWS_AT_ONCE).to_pylist()
-
 
 def encode(text: Column | str, tokenizer: str, remembered: int = 200_000) -> Column:
     """The packed ids of each whole text under the vocabulary file ``tokenizer``.
@@ -38,7 +31,7 @@ def encode(text: Column | str, tokenizer: str, remembered: int = 200_000) -> Col
     def packed_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = FragmentEncoder.of(tokenizer, remembered)
         for batch in batches:
-            yield pa.array(encoder.encode(_rows(batch)), pa.binary())
+            yield pa.array(encoder.encode(rows(batch)), pa.binary())
 
     return packed_ids(text)
 
@@ -72,7 +65,7 @@ def decode(ids: Column | str, tokenizer: str) -> Column:
                     else b"".join(map(piece, np.frombuffer(packed, "<u4").tolist())).decode(
                         errors="replace"
                     )
-                    for packed in _rows(batch)
+                    for packed in rows(batch)
                 ),
                 pa.string(),
             )

@@ -22,6 +22,8 @@ WHITE_SPACE = b" \t\n\r\x0b\x0c"
 CHUNK_BYTES = 1_000_000
 # Fragments handed to the tokenizer together: what it returns takes over a kilobyte for each.
 LEARNT_AT_ONCE = 4096
+# Parts the words that are learnt together.
+BAR = b"|"
 # A byte that UTF-8 never uses.
 SEPARATOR = 0xFF
 
@@ -89,6 +91,7 @@ class FragmentEncoder:
         self.tokenizer.no_padding()
         suffix = self.tokenizer.model.end_of_word_suffix or ""
         self.whole_words = bool(suffix)
+        self.bar = self.tokenizer.encode("|", add_special_tokens=False).ids[0]
         alphabet = byte_alphabet()
         tokens = [
             token_bytes(t.removesuffix(suffix), alphabet)
@@ -113,6 +116,18 @@ class FragmentEncoder:
         return FragmentEncoder(path, remembered)
 
     def _learn(self, fragments: list[bytes]) -> dict[bytes, bytes]:
+        if not self.whole_words:
+            return self._learn_each(fragments)
+        # Words are encoded alike wherever they stand, and one text costs less than many.
+        odd = [f for f in fragments if BAR in f]
+        plain = [f for f in fragments if BAR not in f]
+        text = b" | ".join([b"", *plain, b""]).decode()
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        data, bars = ids.tobytes(), (4 * np.flatnonzero(ids == self.bar)).tolist()
+        learnt = {f: data[i + 4 : j] for f, i, j in zip(plain, bars[:-1], bars[1:], strict=True)}
+        return learnt | self._learn_each(odd)
+
+    def _learn_each(self, fragments: list[bytes]) -> dict[bytes, bytes]:
         encoded = self.tokenizer.encode_batch_fast(
             [f.decode() for f in fragments], add_special_tokens=False
         )
@@ -156,6 +171,14 @@ class FragmentEncoder:
         upto = np.searchsorted(starts, ends).tolist()
         return [b"".join(ids[i:j]) for i, j in zip([0, *upto[:-1]], upto, strict=True)]
 
+    def _encode_words(self, texts: list[bytes]) -> list[bytes]:
+        """As `_encode_plain` for a vocabulary of whole words: most are known as they stand."""
+        words = [t.lower().split() for t in texts]
+        new = list(set().union(*words).difference(self.known))
+        rare = dict(zip(new, self._encode_plain(new), strict=True))
+        known = self.known
+        return [b"".join([known[w] if w in known else rare[w] for w in text]) for text in words]
+
     def _encode_with_special(self, text: str) -> bytes:
         parts = self.split_special(text)
         plain = iter(self._encode_plain([p.encode() for p in parts[::2]]))
@@ -163,18 +186,19 @@ class FragmentEncoder:
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The packed ids of each whole text, in order; null and empty texts have none."""
+        encode = self._encode_words if self.whole_words else self._encode_plain
         waiting: list[bytes] = []
         size = 0
         for text in texts:
             text = text or ""
             if any(s in text for s in self.special):
-                yield from self._encode_plain(waiting)
+                yield from encode(waiting)
                 yield self._encode_with_special(text)
                 waiting, size = [], 0
                 continue
             waiting.append(text.encode())
             size += len(waiting[-1])
             if size >= CHUNK_BYTES:
-                yield from self._encode_plain(waiting)
+                yield from encode(waiting)
                 waiting, size = [], 0
-        yield from self._encode_plain(waiting)
+        yield from encode(waiting)

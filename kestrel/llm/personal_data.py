@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from kestrel.llm.batches import rows
 from kestrel.operators.partitioning import cut_lineage
 
 KINDS = ("email", "ip", "card", "phone")
@@ -51,6 +53,9 @@ MAP_BITS = 1 << 24
 # So many pairs of words are looked up in a plain set, which is faster than the map.
 MOST_IN_SET = 50_000
 
+# Candidates are first counted in one text of so many.
+FIRST_COUNTED = 64
+
 Span = tuple[str, int, int]
 SPANS = "array<struct<kind: string, start: int, end: int, strict: boolean>>"
 
@@ -207,16 +212,16 @@ def _found(documents: DataFrame, patterns: DataFrame) -> DataFrame:
     )
     def candidates(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            rows = []
-            for text in batch.to_pylist():
+            spans = []
+            for text in rows(batch):
                 strict = strict_spans(text or "")
                 found = [(*s, True, None, None) for s in strict]
                 if known is not None and text and MARKED.search(text):
                     for span in loose_spans(text, strict):
                         if (words := announcing(text, span[1])) and words in known:
                             found.append((*span, False, *words))
-                rows.append([dict(zip(names, f, strict=True)) for f in found])
-            yield pa.array(rows, form)
+                spans.append([dict(zip(names, f, strict=True)) for f in found])
+            yield pa.array(spans, form)
 
     # Spark would repeat a deterministic function in the filters below.
     marked = documents.withColumn("_all", candidates.asNondeterministic()("text"))
@@ -249,7 +254,8 @@ def _found(documents: DataFrame, patterns: DataFrame) -> DataFrame:
 def redact(documents: DataFrame, patterns: DataFrame) -> DataFrame:
     """``documents`` with each identifier in ``text`` replaced by its kind in angle brackets.
 
-    Null texts stay null.
+    Null texts stay null, repeated rows stay repeated, no rows give none. Other columns may have any
+    names.
     """
 
     def without(value: str | None, strict: list[dict], loose: list[dict] | None) -> str | None:
@@ -265,10 +271,13 @@ def redact(documents: DataFrame, patterns: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def redacted(*columns: pa.Array) -> pa.Array:
-        return pa.array(map(without, *(c.to_pylist() for c in columns)), pa.string())
+        return pa.array(map(without, *map(rows, columns)), pa.string())
 
-    found = _found(documents, patterns)
-    return found.withColumn("text", redacted("text", "_strict", "_loose")).drop("_strict", "_loose")
+    document = F.struct(*[F.col(c) for c in documents.columns]).alias("document")
+    found = _found(documents.select("text", document), patterns)
+    return found.withColumn("text", redacted("text", "_strict", "_loose")).select(
+        *["text" if c == "text" else F.col("document").getField(c).alias(c) for c in documents.columns]
+    )
 
 
 def _announced(documents: DataFrame) -> DataFrame:
@@ -279,11 +288,11 @@ def _announced(documents: DataFrame) -> DataFrame:
         "array<struct<kind: string, first: string, second: string, found: string, seed: boolean>>"
     )
     def contexts(texts: pa.Array) -> pa.Array:
-        rows = []
-        for text in texts.to_pylist():
+        found = []
+        for text in rows(texts):
             strict = strict_spans(text or "")
             loose = loose_spans(text, strict) if text and MARKED.search(text) else ()
-            rows.append(
+            found.append(
                 [
                     dict(zip(names, (kind, *words, text[start:end], seed), strict=True))
                     for spans, seed in ((strict, True), (loose, False))
@@ -292,12 +301,33 @@ def _announced(documents: DataFrame) -> DataFrame:
                 ]
             )
         kinds = [pa.string()] * 4 + [pa.bool_()]
-        return pa.array(rows, pa.list_(pa.struct(list(zip(names, kinds, strict=True)))))
+        return pa.array(found, pa.list_(pa.struct(list(zip(names, kinds, strict=True)))))
 
     found = documents.select(F.explode(contexts("text")).alias("c")).select("c.*")
     return found.groupBy(*names).agg(F.count("*").alias("uses"))
 
 
+def _uses(documents: DataFrame, pairs: frozenset | PatternMap) -> DataFrame:
+    """How often two neighbouring words of ``pairs`` occur: first, second, total."""
+
+    @F.arrow_udf("array<struct<first: string, second: string, uses: bigint>>")
+    def counted(texts: pa.Array) -> pa.Array:
+        uses: Counter[tuple[str, str]] = Counter()
+        for text in rows(texts):
+            words = (text or "").lower().split()
+            uses.update(filter(pairs.__contains__, zip(words, words[1:], strict=False)))
+        # All counts of a batch stand in its first row.
+        found = [{"first": a, "second": b, "uses": n} for (a, b), n in uses.items()]
+        kind = _structs(first=pa.string(), second=pa.string(), uses=pa.int64())
+        return pa.array([found, *[[]] * (len(texts) - 1)][: len(texts)], kind)
+
+    return (
+        documents.select(F.explode(counted("text")).alias("p"))
+        .groupBy("p.first", "p.second")
+        .agg(F.sum("p.uses").alias("total"))
+    )
+
+
 def learn_patterns(
     documents: DataFrame, reliable: float = 0.8, least_seeds: int = 5, rounds: int = 3
 ) -> DataFrame:
@@ -307,32 +337,28 @@ def learn_patterns(
     in a share of ``reliable`` of all its uses, plain words included.
     """
     edges = cut_lineage(_announced(documents))
-    supported = cut_lineage(
-        edges.filter("seed")
-        .groupBy(*PATTERN)
-        .agg(F.count("*").alias("seeds"))
+    supported = (
+        edges.groupBy(*PATTERN)
+        .agg(F.sum("uses").alias("announcing"), F.count_if("seed").alias("seeds"))
         .filter(F.col("seeds") >= least_seeds)
-        .select(*PATTERN)
+        .select(*PATTERN, "announcing")
     )
-    pairs = _likely(supported)
-    if pairs is None:
-        return supported
-
-    @F.arrow_udf("array<struct<first: string, second: string>>")
-    def uses_in(texts: pa.Array) -> pa.Array:
-        rows = []
-        for text in texts.to_pylist():
-            words = (text or "").lower().split()
-            used = filter(pairs.__contains__, zip(words, words[1:], strict=False))
-            rows.append([{"first": a, "second": b} for a, b in used])
-        return pa.array(rows, _structs(first=pa.string(), second=pa.string()))
-
-    totals = (
-        documents.select(F.explode(uses_in("text")).alias("p"))
-        .groupBy("p.first", "p.second")
-        .agg(F.count("*").alias("total"))
-    )
-    known = supported.join(totals, ["first", "second"])
+    # Words that are far too common show it in a few of the texts already, and are not counted in
+    # all of them: a pattern's uses can only grow, while those before identifiers are known.
+    few = documents.filter(F.pmod(F.xxhash64("text"), F.lit(FIRST_COUNTED)) == 0)
+    for counted in (few, documents):
+        supported = cut_lineage(supported)
+        pairs = _likely(supported)
+        if pairs is None:
+            return supported.select(*PATTERN)
+        supported = (
+            supported.join(_uses(counted, pairs), ["first", "second"], "left")
+            .filter(F.coalesce("total", F.lit(0)) * reliable <= F.col("announcing"))
+            .select(*PATTERN, "announcing", "total")
+        )
+        if counted is few:
+            supported = supported.drop("total")
+    known = supported.select(*PATTERN, "total")
     graph = cut_lineage(edges.join(known, PATTERN))
     scored = graph.withColumn("credible", F.when(F.col("seed"), 1.0).otherwise(0.0))
     for _ in range(rounds):
@@ -351,7 +377,8 @@ def personal_data(documents: DataFrame, patterns: DataFrame) -> DataFrame:
     """Per document how many identifiers of each strict form it has, and where all of them are.
 
     ``base_sha256`` is the digest of the strict ones written as in ``spans``: ``kind:start:end``,
-    joined by commas.
+    joined by commas. A null text has none, repeated rows each get a row, no rows give none. Columns
+    other than doc_id and text are left out.
     """
     both = "concat({}, coalesce({}, array()))".format(
         *(f"transform({c}, s -> struct(s.kind, s.start, s.end, s.strict))" for c in ("_strict", "_loose"))

@@ -17,6 +17,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.batches import rows
 from kestrel.llm.samples import id_remainder, label_counts, labelled_texts, rising_curve
 from kestrel.operators.partitioning import cut_lineage
 
@@ -68,7 +69,7 @@ class CompressionModel:
         @F.arrow_udf("double")
         def compared(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
-                yield pa.array((self.advantage(t) for t in batch.to_pylist()), pa.float64())
+                yield pa.array(map(self.advantage, rows(batch)), pa.float64())
 
         return compared(text)
 
@@ -78,17 +79,19 @@ class CompressionModel:
         @F.arrow_udf("double")
         def good(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
-                values = [self.advantage(t) for t in batch.to_pylist()]
+                values = list(map(self.advantage, rows(batch)))
                 yield pa.array(np.interp(values, self.at, self.probability))
 
         return good(text)
 
 
-def fit(documents: DataFrame, labels: DataFrame, per_label: int = 3000) -> CompressionModel:
+def fit(
+    documents: DataFrame, labels: DataFrame, per_label: int = 3000, most_blocks: int = 6000
+) -> CompressionModel:
     """Learn from ``labels`` (doc_id, quality 0 or 1) what good text looks like.
 
     Uses about ``per_label`` labelled texts of each kind, at most: three quarters for
-    the dictionaries, the others to calibrate the score, weighted so that it reflects how common each
+    the dictionaries, of which ``most_blocks`` blocks of text at most, the others to calibrate the score, weighted so that it reflects how common each
     label is. Where a label is missing, every text gets the share of good labels.
     """
     counts = label_counts(labels, "quality")
@@ -113,7 +116,7 @@ def fit(documents: DataFrame, labels: DataFrame, per_label: int = 3000) -> Compr
             r["block"].encode()
             for r in blocks.filter(F.col("label") == value)
             .orderBy(F.xxhash64("block"), "block")
-            .limit(2 * per_label)
+            .limit(most_blocks)
             .collect()
         ]
         for value in (0, 1)

@@ -142,6 +142,15 @@ def _linked(codes: DataFrame, most_bits: int) -> DataFrame:
     )
 
 
+def _least_of_groups(prints: DataFrame, value: str, most_bits: int) -> DataFrame:
+    """For every ``code`` the least ``value`` of its group, as ``least``."""
+    codes = prints.groupBy("code").agg(F.min(value).alias("least"))
+    groups = components(_linked(codes.select("code"), most_bits)).withColumnRenamed("node", "code")
+    named = codes.join(groups, "code", "left").withColumn("component", F.coalesce("component", "code"))
+    smallest = named.groupBy("component").agg(F.min("least").alias("least"))
+    return named.drop("least").join(smallest, "component").select("code", "least")
+
+
 def near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS
 ) -> DataFrame:
@@ -155,32 +164,26 @@ def near_duplicates(
     prints = cut_lineage(
         documents.select("doc_id", fingerprint("text", shingle_words).alias("code"))
     )
-    codes = prints.groupBy("code").agg(F.min("doc_id").alias("least"))
-    groups = components(_linked(codes.select("code"), most_bits)).withColumnRenamed("node", "code")
-    named = codes.join(groups, "code", "left").withColumn("component", F.coalesce("component", "code"))
-    smallest = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    by_code = named.join(smallest, "component").select("code", "component_id")
-    return prints.join(by_code, "code").select(
-        "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id"
+    smallest = _least_of_groups(prints, "doc_id", most_bits)
+    return prints.join(smallest, "code").select(
+        "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), F.col("least").alias("component_id")
     )
 
 
-def one_of_each(documents: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that name a group in `near_duplicates`, each once.
+def one_of_each(
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS
+) -> DataFrame:
+    """The rows of ``documents`` without near-duplicates: one of each group of `near_duplicates`.
 
-    Rows without a doc_id stay if nothing in their group has one; equal ones stay once.
+    It is the one with the smallest doc_id, and among those the one whose text has the smallest
+    hash; rows without an id come last. An id may repeat with other texts. Columns may have any names.
     """
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("_kept")
-    )
-    # An unlabelled row can't be told from others by its id, so its text stands for it.
-    first = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
-    return (
-        documents.join(kept.distinct(), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-        .withColumn("_text", first)
-        .dropDuplicates(["doc_id", "_text"])
-        .drop("_text")
-    )
+    key = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"))
+    prints = cut_lineage(documents.select(key.alias("key"), fingerprint("text", shingle_words).alias("code")))
+    chosen = _least_of_groups(prints, "key", most_bits).select(F.col("least").alias("key")).distinct()
+    whole = F.struct(*[F.col(c) for c in documents.columns]).alias("document")
+    kept = documents.select(key.alias("key"), whole).join(chosen, "key", "left_semi")
+    return kept.dropDuplicates(["key"]).select("document.*")
 
 
 def near_duplicates_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,8 +17,6 @@ au aux ce dans des du elle en est et il la le les ne par pas pour que qui sur un
 als auf das dem den der des die ein eine er für ist mit nicht sich sie und von zu
 al como con de del el es las lo los más no para por se su una y
 """.split()
-# Fingerprints less alike than this count as not alike at all.
-LEAST_LIKENESS = 0.05
 
 
 def signatures(text: Column, anchors: list[str] = ANCHORS) -> Column:
@@ -46,17 +44,11 @@ def fingerprint(signatures: Column) -> Column:
     return F.array_join(signatures.cast("array<string>"), ",")
 
 
-def likeness(a: Column, b: Column, least: float = LEAST_LIKENESS) -> Column:
+def likeness(a: Column, b: Column) -> Column:
     """The share of the signatures of two texts that both have (Jaccard), from 0 to 1.
 
-    Sets are compared only if their sizes allow a likeness of ``least``; otherwise, and below it,
-    it is 0. Two empty sets are alike.
+    Two empty sets are alike.
     """
-    small, large = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
     common = F.size(F.array_intersect(a, b))
-    share = common / (F.size(a) + F.size(b) - common)
-    return (
-        F.when(large == 0, 1.0)
-        .when(small < least * large, 0.0)
-        .otherwise(F.when(share >= least, share).otherwise(0.0))
-    )
+    either = F.size(a) + F.size(b) - common
+    return F.when(either == 0, 1.0).otherwise(common / either)

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.batches import converted, rows
 from kestrel.llm.samples import (
     id_remainder,
     label_counts,
@@ -56,7 +57,7 @@ class ToxicityModel:
         def toxic(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             known = weights.keys()
             for batch in batches:
-                sums = [sum(map(weights.get, known & word_features(t))) for t in batch.to_pylist()]
+                sums = [sum(map(weights.get, known & word_features(t))) for t in rows(batch)]
                 yield pa.array(np.interp(np.array(sums, dtype=float), self.at, self.probability))
 
         return toxic(text)
@@ -141,7 +142,7 @@ def fit(
 
     @F.arrow_udf("array<string>")
     def words(texts: pa.Array) -> pa.Array:
-        return pa.array([sorted(word_features(t)) for t in texts.to_pylist()], pa.list_(pa.string()))
+        return converted(texts, lambda t: sorted(word_features(t)), pa.list_(pa.string()))
 
     samples = cut_lineage(
         examples.unionByName(unlabelled)
@@ -157,11 +158,11 @@ def fit(
         return ToxicityModel(probability=(prior,))
     present = F.array_intersect("words", F.array(*map(F.lit, chosen))).alias("words")
     place = {word: i for i, word in enumerate(chosen)}
-    rows = samples.select("label", "calibrates", present).collect()
-    table = np.zeros((len(rows), len(chosen)), dtype=np.float32)
-    for i, row in enumerate(rows):
+    found = samples.select("label", "calibrates", present).collect()
+    table = np.zeros((len(found), len(chosen)), dtype=np.float32)
+    for i, row in enumerate(found):
         table[i, [place[w] for w in row["words"]]] = 1
-    marks, calibrates = np.array([(r["label"], r["calibrates"]) for r in rows], dtype=bool).T
+    marks, calibrates = np.array([(r["label"], r["calibrates"]) for r in found], dtype=bool).T
     groups = [table[marks & ~calibrates], table[~marks & ~calibrates]]
     if not all(map(len, groups)) or len(set(marks[calibrates].tolist())) < 2:
         return ToxicityModel(probability=(prior,))

@@ -55,9 +55,13 @@ def test_near_duplicates_of_odd_rows(odd_documents, no_documents):
     got = Counter(map(tuple, groups.collect()))
     assert sum(got.values()) == 8
     assert {r[2] for r in got if r[0] in (2, 3, 4)} == {2}  # nothing to hash in any of them
-    kept = simhash.one_of_each(odd_documents, groups)
+    # An id that repeats with another text, which is nobody's duplicate.
+    repeated = odd_documents.unionByName(
+        odd_documents.filter("doc_id = 6").withColumn("text", F.lit("quite another text under a known id"))
+    )
+    kept = simhash.one_of_each(repeated)
     assert kept.columns == odd_documents.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 5, 6]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 5, 6, 6]
     assert simhash.near_duplicates(no_documents).count() == 0
 
 
