@@ -38,7 +38,7 @@ def token_pieces(
     """
     end = np.array([end_id], "<u4").tobytes()
     encoded = documents.select(
-        "doc_id", F.concat(encode("text", tokenizer, remembered=700_000), F.lit(bytearray(end))).alias("_ids")
+        "doc_id", F.concat(encode("text", tokenizer, remembered=350_000), F.lit(bytearray(end))).alias("_ids")
     )
     cut = encoded.withColumn("doc_tokens", F.expr("cast(length(_ids) div 4 as bigint)")).select(
         "*", F.explode(F.expr(f"sequence(0L, doc_tokens - 1, {longest}L)")).alias("start")
