@@ -15,6 +15,15 @@ def rows(batch: pa.Array, at_once: int = ROWS_AT_ONCE) -> Iterator:
         yield from batch.slice(k, at_once).to_pylist()
 
 
+def parts(batches: Iterator) -> Iterator:
+    """Batches cut into a few rows each, for results that are as large as the texts themselves."""
+    for batch in batches:
+        columns = batch if isinstance(batch, tuple) else (batch,)
+        for k in range(0, len(columns[0]), ROWS_AT_ONCE):
+            few = tuple(c.slice(k, ROWS_AT_ONCE) for c in columns)
+            yield few if isinstance(batch, tuple) else few[0]
+
+
 def converted(batch: pa.Array, convert: Callable, kind: pa.DataType) -> pa.Array:
     """``convert`` of every value as an array of ``kind``, made a few rows at a time."""
     parts = (batch.slice(k, ROWS_AT_ONCE).to_pylist() for k in range(0, len(batch), ROWS_AT_ONCE))

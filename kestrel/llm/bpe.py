@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.batches import rows
+from kestrel.llm.batches import parts
 from kestrel.llm.fragments import FragmentEncoder, byte_alphabet, token_bytes
 
 
@@ -30,8 +30,8 @@ def encode(text: Column | str, tokenizer: str, remembered: int = 200_000) -> Col
     @F.arrow_udf("binary")
     def packed_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = FragmentEncoder.of(tokenizer, remembered)
-        for batch in batches:
-            yield pa.array(encoder.encode(rows(batch)), pa.binary())
+        for few in parts(batches):
+            yield pa.array(encoder.encode(few.to_pylist()), pa.binary())
 
     return packed_ids(text)
 
@@ -57,7 +57,7 @@ def decode(ids: Column | str, tokenizer: str) -> Column:
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         piece = _pieces_by_id(tokenizer).__getitem__
-        for batch in batches:
+        for few in parts(batches):
             yield pa.array(
                 (
                     None
@@ -65,7 +65,7 @@ def decode(ids: Column | str, tokenizer: str) -> Column:
                     else b"".join(map(piece, np.frombuffer(packed, "<u4").tolist())).decode(
                         errors="replace"
                     )
-                    for packed in rows(batch)
+                    for packed in few.to_pylist()
                 ),
                 pa.string(),
             )

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from kestrel.llm.batches import rows
+from kestrel.llm.batches import parts, rows
 from kestrel.operators.partitioning import cut_lineage
 
 KINDS = ("email", "ip", "card", "phone")
@@ -270,8 +270,9 @@ def redact(documents: DataFrame, patterns: DataFrame) -> DataFrame:
         return "".join([*parts, value[done:]])
 
     @F.arrow_udf("string")
-    def redacted(*columns: pa.Array) -> pa.Array:
-        return pa.array(map(without, *map(rows, columns)), pa.string())
+    def redacted(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for few in parts(batches):
+            yield pa.array(map(without, *(c.to_pylist() for c in few)), pa.string())
 
     document = F.struct(*[F.col(c) for c in documents.columns]).alias("document")
     found = _found(documents.select("text", document), patterns)
