@@ -41,14 +41,17 @@ def test_three_kinds_of_difference(spark):
 
 
 def test_union_and_intersection(spark):
-    a, b = ints(spark, range(1, 6)), ints(spark, range(3, 8))
-    assert sorted(r.v for r in intersect_distinct(a, b).collect()) == [3, 4, 5]
-    assert union_all(a, b).count() == 10
-    assert union_distinct(a, b).count() == 7
-    x = spark.range(1, 10).toDF("id")
-    y = spark.range(5, 15).toDF("id")
-    assert union_all(x, y).count() == 19
-    assert sorted(r.id for r in except_distinct(x, y).collect()) == [1, 2, 3, 4]
+    # Repeats and nulls on both sides; a null is a value like any other.
+    a, b = ints(spark, [7, 7, 2, None, None, -4]), ints(spark, [None, 2, 2, 11])
+
+    def values(df):
+        return sorted((r.v for r in df.collect()), key=lambda v: (v is None, v or 0))
+
+    assert values(intersect_distinct(a, b)) == [2, None]
+    assert values(except_distinct(a, b)) == [-4, 7]
+    assert values(except_distinct(b, a)) == [11]
+    assert values(union_distinct(a, b)) == [-4, 2, 7, 11, None]
+    assert values(union_all(a, b)) == [-4, 2, 2, 2, 7, 7, 11, None, None, None]
 
 
 def test_top_k_breaks_ties_and_avoids_a_sort(spark):
