@@ -251,6 +251,18 @@ def _found(documents: DataFrame, patterns: DataFrame) -> DataFrame:
     )
 
 
+def _without(text: str | None, spans: list[Span]) -> str | None:
+    """``text`` with each span replaced by its kind; of overlapping ones, the first counts."""
+    if text is None:
+        return None
+    kept, done = [], 0
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if start >= done:
+            kept += [text[done:start], f"<{kind}>"]
+        done = max(done, end)
+    return "".join([*kept, text[done:]])
+
+
 def redact(documents: DataFrame, patterns: DataFrame) -> DataFrame:
     """``documents`` with each identifier in ``text`` replaced by its kind in angle brackets.
 
@@ -258,21 +270,24 @@ def redact(documents: DataFrame, patterns: DataFrame) -> DataFrame:
     names.
     """
 
-    def without(value: str | None, strict: list[dict], loose: list[dict] | None) -> str | None:
-        if value is None:
-            return None
-        found = strict + (loose or [])
-        parts, done = [], 0
-        for s in sorted(found, key=lambda s: (s["start"], -s["end"])):
-            if s["start"] >= done:
-                parts += [value[done : s["start"]], f"<{s['kind']}>"]
-            done = max(done, s["end"])
-        return "".join([*parts, value[done:]])
+    if patterns.isEmpty():
+
+        @F.arrow_udf("string")
+        def plainly(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for few in parts(batches):
+                texts = few.to_pylist()
+                yield pa.array([_without(t, strict_spans(t or "")) for t in texts], pa.string())
+
+        return documents.withColumn("text", plainly("text"))
 
     @F.arrow_udf("string")
     def redacted(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for few in parts(batches):
-            yield pa.array(map(without, *(c.to_pylist() for c in few)), pa.string())
+            found = (
+                (text, [(s["kind"], s["start"], s["end"]) for s in strict + (loose or [])])
+                for text, strict, loose in zip(*(c.to_pylist() for c in few), strict=True)
+            )
+            yield pa.array([_without(*f) for f in found], pa.string())
 
     document = F.struct(*[F.col(c) for c in documents.columns]).alias("document")
     found = _found(documents.select("text", document), patterns)
