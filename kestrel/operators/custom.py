@@ -38,8 +38,8 @@ def map_partitions_indexed(
     fn: Callable[[int, Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
     schema: StructType | str,
 ) -> DataFrame:
-    """Apply ``fn(partition_index, batches)`` once per partition; it sees the partition's batches
-    in order and yields output batches of ``schema``."""
+    """Apply ``fn(partition_index, batches)`` once per partition with rows; it sees the partition's
+    batches in order and yields output batches of ``schema``. Empty partitions are passed over."""
     tagged = df.withColumn(PARTITION_COLUMN, F.spark_partition_id())
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
