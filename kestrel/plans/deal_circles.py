@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators.partitioning import cut_lineage
 from kestrel.sources.files import read_table
 
 # The longest time from a circle's first payment to its last, in microseconds.
@@ -39,7 +40,8 @@ def deal_circles(deals: DataFrame) -> DataFrame:
     is looked up. Payments of a user who deals with everybody are so never paired with each other,
     unless both other users are busier still.
     """
-    paid = payments(deals).withColumn("own", F.expr(f"at div {WEEK}"))
+    # Saved, for every role in a circle reads the payments anew.
+    paid = cut_lineage(payments(deals)).withColumn("own", F.expr(f"at div {WEEK}"))
     near = paid.withColumn("week", F.explode(F.array(F.col("own") - 1, F.col("own")))).drop("own")
     busy = near.select("week", F.explode(F.array("payer", "payee")).alias("user")).groupBy("week", "user").count()
     ranked = near
