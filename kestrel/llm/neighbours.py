@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -11,14 +11,19 @@ from kestrel.operators.partitioning import cut_lineage
 ROWS_PER_RANGE = 1000
 # Ids are cut at so many quantiles first, so that a few outlying ids don't stretch all ranges.
 QUANTILES = 256
+# So many ranges' first ids (some 40 bytes each) are broadcast; beyond that they are joined by a shuffle.
+BROADCAST_RANGES = 500_000
 
 
-def with_next(documents: DataFrame) -> DataFrame:
+def with_next(documents: DataFrame, **derived: Column) -> DataFrame:
     """``documents`` and, as next_*, the columns of the one after it by descending doc_id.
 
     The first document follows the last; a null id comes last, and rows of the same id come in
     order of their text. Ids are cut into ranges of about equal size, and the first document of
     each range is also copied to the one before, so that only neighbours meet.
+
+    ``derived`` columns are added to both. They are worked out after the documents have moved, once
+    for each, so they take no part in the shuffle.
     """
     count = documents.count()
     shares = [k / QUANTILES for k in range(QUANTILES + 1)]
@@ -37,6 +42,8 @@ def with_next(documents: DataFrame) -> DataFrame:
     around = Window.orderBy("_range")
     before = F.coalesce(F.lag("_range").over(around), F.max("_range").over(Window.partitionBy()))
     heads = cut_lineage(ranged.groupBy("_range").agg(first).select("_head", before.alias("_before")))
+    if heads.count() <= BROADCAST_RANGES:
+        heads = F.broadcast(heads)
     key = F.struct("doc_id", F.xxhash64("text").alias("key"))
     guests = (
         documents.withColumn("_key", key)
@@ -47,8 +54,10 @@ def with_next(documents: DataFrame) -> DataFrame:
         .withColumn("_guest", F.lit(True))
     )
     all_rows = ranged.withColumn("_guest", F.lit(False)).unionByName(guests)
+    dealt = all_rows.repartition("_range").withColumns(derived)
     order = Window.partitionBy("_range").orderBy(
         "_guest", F.desc_nulls_last("doc_id"), F.desc(F.xxhash64("text"))
     )
-    nexts = {f"next_{c}": F.lead(c).over(order) for c in documents.columns if c != "doc_id"}
-    return all_rows.withColumns(nexts).filter("not _guest").drop("_range", "_guest")
+    both = [c for c in documents.columns if c != "doc_id"] + list(derived)
+    nexts = {f"next_{c}": F.lead(c).over(order) for c in both}
+    return dealt.withColumns(nexts).filter("not _guest").drop("_range", "_guest")
