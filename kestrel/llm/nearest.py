@@ -1,8 +1,9 @@
 """Approximate nearest neighbours among vectors that fill many machines.
 
 Vectors are dealt out to shards of bounded size, each with a graph of its own (`vector_graph`).
-Queries travel in blocks to every shard, and the best of all shards' answers stay. Equal vectors
-are one node that knows its smallest ids, so however many copies there are, they cost one place.
+Each shard moves once, to the task that then answers all blocks of queries from it, and the best of
+all shards' answers stay. Equal vectors are one node that knows its smallest ids, so however many
+copies there are, they cost one place.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from kestrel.operators.partitioning import cut_lineage
 
 SHARD_VECTORS = 4096
 BLOCK_QUERIES = 512
+# A task answers for several shards, one after the other, where there are more of them than this.
+MOST_TASKS = 10_000
 
 
 def usable(vector: Column) -> Column:
@@ -41,7 +44,7 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def index(vectors: DataFrame, nearest: int) -> DataFrame:
     """A row for each shard: its nodes' vectors, their smallest ids and the graph.
 
-    ``vectors`` has vec_id and embedding, all usable and of one length.
+    ``vectors`` has vec_id and embedding, all usable. The vectors of a shard have one length.
     """
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     nodes = (
@@ -54,9 +57,9 @@ def index(vectors: DataFrame, nearest: int) -> DataFrame:
     shards = -(-nodes.count() // SHARD_VECTORS) or 1
     packed = (
         nodes.withColumn("shard", F.pmod(F.xxhash64("embedding"), F.lit(shards)).cast("int"))
-        .groupBy("shard")
+        .groupBy("shard", F.size("embedding").alias("length"))
         .agg(F.collect_list(F.struct("embedding", "ids")).alias("nodes"))
-        .select("shard", "nodes.embedding", "nodes.ids")
+        .select("shard", "length", "nodes.embedding", "nodes.ids")
     )
 
     @F.arrow_udf("binary")
@@ -75,30 +78,41 @@ def search(shards: DataFrame, queries: DataFrame, nearest: int) -> DataFrame:
     """
     last = shards.agg(F.max("shard")).first()[0] or 0
     blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
     asked = (
-        queries.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
+        queries.groupBy(block, F.size("embedding").alias("length"))
         .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("q"))
         .select(
+            F.explode(F.sequence(F.lit(0), F.lit(last))).alias("shard"),
+            "length",
             F.col("q.vec_id").alias("query_ids"),
             F.col("q.embedding").alias("query_vectors"),
-            F.explode(F.sequence(F.lit(0), F.lit(last))).alias("shard"),
         )
     )
-    pairs = asked.join(shards, "shard").select(
-        "query_ids", "query_vectors", "embedding", "ids", "graph"
+    # Every shard is followed by the queries that it answers.
+    dealt = (
+        shards.unionByName(asked, allowMissingColumns=True)
+        .repartition(min(last + 1, MOST_TASKS), "shard", "length")
+        .sortWithinPartitions("shard", "length", F.col("graph").isNull())
+        .select("shard", "length", "embedding", "ids", "graph", "query_ids", "query_vectors")
     )
 
     def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loaded = None
         for batch in batches:
-            for query_ids, asked, vectors, ids, graph in zip(*batch.columns, strict=True):
-                query_ids, ids = query_ids.values.to_numpy(), ids.values.to_pylist()
+            for shard, length, embedding, node_ids, links, query_ids, asked in zip(*batch.columns, strict=True):
+                place = (shard.as_py(), length.as_py())
+                if links.is_valid:
+                    loaded, ids = place, node_ids.values.to_pylist()
+                    vectors = _matrix(embedding.values, len(ids))
+                    unit = _unit(vectors)
+                    graph = np.frombuffer(links.as_py(), dtype=np.int32).reshape(len(ids), -1)
+                    continue
+                if place != loaded:  # no vector of this length has come into the shard
+                    continue
+                query_ids = query_ids.values.to_numpy()
                 wanted = _matrix(asked.values, len(query_ids))
-                vectors = _matrix(vectors.values, len(ids))
-                found, _ = vector_graph.search(
-                    _unit(vectors),
-                    np.frombuffer(graph.as_py(), dtype=np.int32).reshape(len(ids), -1),
-                    _unit(wanted),
-                )
+                found, _ = vector_graph.search(unit, graph, _unit(wanted))
                 found = found[:, : 4 * (nearest + 1)]
                 chosen = vectors[found]
                 scores = np.einsum("qnd,qd->qn", chosen, wanted) / (
@@ -121,7 +135,7 @@ def search(shards: DataFrame, queries: DataFrame, nearest: int) -> DataFrame:
                     ["query_id", "vec_id", "score"],
                 )
 
-    found = pairs.mapInArrow(answers, "query_id bigint, vec_id bigint, score double")
+    found = dealt.mapInArrow(answers, "query_id bigint, vec_id bigint, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         found.withColumn("rank", F.row_number().over(best))
@@ -134,7 +148,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, nearest: int = 5) -> D
     """For the rows of ``vectors`` that are queries, the nearest other rows by cosine.
 
     Vectors that are null or zero, or have null or non-finite components, take no part; nor do
-    rows without a vec_id. A repeated row (same id and vector) counts once.
+    rows without a vec_id. Vectors are compared with those of their own length. A repeated row (same
+    id and vector) counts once.
     """
     taking_part = vectors.filter(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
     rows = cut_lineage(taking_part.select("vec_id", "embedding").distinct())

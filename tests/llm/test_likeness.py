@@ -76,6 +76,17 @@ def test_signatures_skip_common_words(spark, odd_documents):
     assert len({r[1] for r in prints.filter("doc_id = 1").collect()}) == 1
 
 
+def test_nearest_vectors_of_many_shards_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "SHARD_VECTORS", 60)
+    monkeypatch.setattr(nearest, "BLOCK_QUERIES", 7)
+    vectors = np.random.default_rng(8).normal(size=(700, 8))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    rows = nearest.nearest_vectors(df, F.col("vec_id") % 10 == 0).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    best = {q: np.argsort(np.where(np.arange(700) == q, 9, -(unit @ unit[q])))[:5].tolist() for q in range(0, 700, 10)}
+    assert len(rows) == 350 and sum(r.vec_id in best[r.query_id] for r in rows) >= 340
+
+
 def test_nearest_vectors_with_odd_rows(spark):
     draw = np.random.default_rng(5)
     vectors = draw.normal(size=(900, 16)).astype(np.float32)
@@ -94,6 +105,10 @@ def test_nearest_vectors_with_odd_rows(spark):
         right += len(set(found) & set(np.lexsort([np.arange(900), -cosine])[:5].tolist()))
     assert sorted(got) == list(range(0, 900, 50)) and right >= 0.9 * 5 * 18
     assert got[50] == [100, 101, 102, 103, 104]
+    short = spark.createDataFrame([(k, [1.0, float(k)], 1) for k in range(6000, 6004)], df.schema)
+    mixed = nearest.nearest_vectors(df.filter("vec_id < 90").union(short), F.col("vec_id") % 50 == 0)
+    near = {q: [r.vec_id for r in mixed.filter(F.col("query_id") == q).orderBy("rank").collect()] for q in (50, 6000)}
+    assert near[6000] == [6001, 6002, 6003] and len(near[50]) == 5 and max(near[50]) < 90
     few = df.filter("vec_id in (0, 1, 2)")
     assert nearest.nearest_vectors(few, F.col("vec_id") == 0).count() == 2
     assert nearest.nearest_vectors(df.limit(0), F.lit(True)).count() == 0
