@@ -4,37 +4,65 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from kestrel.operators.partitioning import cut_lineage
 from kestrel.sources.files import read_table
 
 
+# Rows with a name that one task compares at most, but for very common halves of names.
+ROWS_TOGETHER = 10_000
+
+
 def near_matches(names: DataFrame) -> DataFrame:
     """Pairs of different ``name`` values one inserted, deleted or replaced character apart.
 
-    Every name is filed under what is left when one of its characters is taken out. Names that
-    leave the same at the same place differ there alone, and a name that another one leaves is
-    shorter by that character; so names are never compared with all others. Columns: name_a,
-    name_b (name_a first by code points), rows_a and rows_b, the rows that have each. Null names
-    are left out; case, accents and blanks count.
+    Such names share their first or their last half. Names move once for each half, to where the
+    others with that half are. There each is filed under what is left when one character of its
+    other half is taken out. Names that leave the same at the same place differ there alone, and a
+    name that another one leaves is shorter by that character; so names are never compared with
+    all others. Columns: name_a, name_b (name_a first by code points), rows_a and rows_b, the rows
+    that have each. Null names are left out; case, accents and blanks count.
     """
-    counted = cut_lineage(
-        names.where("name is not null").groupBy("name").agg(F.count("*").alias("rows"))
+    counted = names.where("name is not null").groupBy("name").agg(F.count("*").alias("rows"))
+    # ``size`` is the length of the shorter name of a pair: of this one, or of one that it leaves.
+    sizes = F.explode(F.expr("filter(array(length(name), length(name) - 1), s -> s >= 0)"))
+    sided = counted.withColumn("size", sizes).withColumn("first", F.explode(F.array(F.lit(True), F.lit(False))))
+    half = F.expr(
+        "if(first, left(name, size div 2), substring(name, length(name) - size + size div 2 + 1))"
     )
-    places = F.explode(F.expr("sequence(1, length(name))")).alias("place")
-    left = counted.where("name <> ''").select("name", "rows", places).withColumn(
-        "left", F.expr("concat(left(name, place - 1), substring(name, place + 1))")
+    tasks = names.count() // ROWS_TOGETHER + 1
+    met = sided.withColumn("meet", F.hash("size", "first", half)).repartition(tasks, "meet")
+
+    # Place 0 is for names of different length: the shorter one as it is, longer ones less one
+    # character. Taking out any of several equal neighbours leaves the same; the first stands for
+    # them.
+    filed = met.withColumn(
+        "place",
+        F.explode(
+            F.expr("""
+                filter(
+                  sequence(if(first, size div 2 + 1, 0), if(first, length(name), size div 2)),
+                  p -> p between 1 and length(name) and (size = length(name) or p = 1
+                                  or substring(name, p, 1) <> substring(name, p - 1, 1)))
+                || if(size = length(name), array(0), array())
+            """)
+        ),
+    ).select(
+        "meet",
+        "first",
+        "name",
+        "rows",
+        F.expr("if(size = length(name), place, 0)").alias("place"),
+        F.expr("if(place = 0, name, left(name, place - 1) || substring(name, place + 1))").alias("left"),
     )
-    other = left.select(
-        "place", "left", F.col("name").alias("other"), F.col("rows").alias("other_rows")
+    same = Window.partitionBy("meet", "first", "place", "left")
+    pairs = (
+        filed.withColumn("others", F.collect_list(F.struct("name", "rows")).over(same))
+        .where("size(others) > 1 and (place > 0 or name = left)")
+        .select("name", "rows", "place", F.explode("others").alias("other"))
+        .where("if(place > 0, name < other.name, name <> other.name)")
+        .select("name", "rows", F.col("other.name").alias("other"), F.col("other.rows").alias("other_rows"))
     )
-    replaced = left.join(other, ["place", "left"]).where("name < other")
-    # Taking out any of several equal neighbours leaves the same; the first one stands for them.
-    once = left.where("place = 1 or substring(name, place, 1) <> substring(name, place - 1, 1)")
-    shorter = counted.select(F.col("name").alias("other"), F.col("rows").alias("other_rows"))
-    deleted = once.join(shorter, F.col("left") == F.col("other"))
-    columns = ["name", "other", "rows", "other_rows"]
-    pairs = replaced.select(*columns).unionByName(deleted.select(*columns))
     in_order = F.col("name") < F.col("other")
     return pairs.select(
         F.least("name", "other").alias("name_a"),

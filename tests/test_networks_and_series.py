@@ -95,6 +95,13 @@ def test_near_names_equal_brute_force(spark):
     assert len(got) == len(expected) and set(map(tuple, got)) == expected
 
 
+def test_near_names_move_whole(spark, capsys):
+    near_names.near_matches(spark.createDataFrame([("ann",), ("anne",)], "name string")).explain()
+    plan = capsys.readouterr().out
+    # Once to be counted and once to meet others; their shortened forms stay where they are made.
+    assert plan.count("Exchange") == 2 and "Join" not in plan
+
+
 def deals(spark, *rows):
     """Made-up deals (id, day of January 2026, type, amount)."""
     return spark.createDataFrame(
