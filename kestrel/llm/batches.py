@@ -15,12 +15,12 @@ def rows(batch: pa.Array, at_once: int = ROWS_AT_ONCE) -> Iterator:
         yield from batch.slice(k, at_once).to_pylist()
 
 
-def parts(batches: Iterator) -> Iterator:
+def parts(batches: Iterator, at_once: int = ROWS_AT_ONCE) -> Iterator:
     """Batches cut into a few rows each, for results that are as large as the texts themselves."""
     for batch in batches:
         columns = batch if isinstance(batch, tuple) else (batch,)
-        for k in range(0, len(columns[0]), ROWS_AT_ONCE):
-            few = tuple(c.slice(k, ROWS_AT_ONCE) for c in columns)
+        for k in range(0, len(columns[0]), at_once):
+            few = tuple(c.slice(k, at_once) for c in columns)
             yield few if isinstance(batch, tuple) else few[0]
 
 

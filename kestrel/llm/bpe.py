@@ -15,9 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.batches import parts
+from kestrel.llm.batches import ROWS_AT_ONCE, parts
 from kestrel.llm.fragments import FragmentEncoder, byte_alphabet, token_bytes
 
+# Rows encoded together with a vocabulary of whole words: more of them share more words.
+WORD_ROWS = 1024
+
 
 def encode(text: Column | str, tokenizer: str, remembered: int = 200_000) -> Column:
     """The packed ids of each whole text under the vocabulary file ``tokenizer``.
@@ -30,7 +33,7 @@ def encode(text: Column | str, tokenizer: str, remembered: int = 200_000) -> Col
     @F.arrow_udf("binary")
     def packed_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = FragmentEncoder.of(tokenizer, remembered)
-        for few in parts(batches):
+        for few in parts(batches, WORD_ROWS if encoder.whole_words else ROWS_AT_ONCE):
             yield pa.array(encoder.encode(few.to_pylist()), pa.binary())
 
     return packed_ids(text)

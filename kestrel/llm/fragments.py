@@ -16,14 +16,17 @@ from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
-# Text encoded together; bounds the fragments held at a time.
+# Text encoded together; bounds the fragments held at a time. Words are held once for all places.
 CHUNK_BYTES = 1_000_000
+WORDS_CHUNK_BYTES = 4_000_000
 # Fragments handed to the tokenizer together: what it returns takes over a kilobyte for each.
 LEARNT_AT_ONCE = 4096
-# Parts the words that are learnt together.
-BAR = b"|"
+# Small letters of Western European languages in UTF-8, which no tokenizer changes or parts.
+PLAIN_WORD = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+").fullmatch
 # A byte that UTF-8 never uses.
 SEPARATOR = 0xFF
 
@@ -60,7 +63,7 @@ def cutting_pairs(tokens: Sequence[bytes], whole_words: bool) -> np.ndarray:
     pattern starts anew there. Elsewhere the left byte must be visible ASCII, for white space
     belongs to what follows, and an apostrophe must stay with marks before it, for it would
     otherwise start a contraction. ``whole_words``: the vocabulary marks word ends, so cuts must
-    also fall between a letter and a mark, or at white space.
+    fall between a letter and a mark; white space parts words anyway.
     """
     inside = np.zeros((256, 256), dtype=bool)
     for token in tokens:
@@ -71,7 +74,7 @@ def cutting_pairs(tokens: Sequence[bytes], whole_words: bool) -> np.ndarray:
     if whole_words:
         letter = word & (np.arange(256) > ord("9"))
         between = (letter[:, None] & mark) | ((mark & ~apostrophe)[:, None] & letter)
-        return between | (space[:, None] != space)
+        return between
     visible = (word | mark)[:, None] & ~(mark[:, None] & apostrophe)
     return ~inside & starts & ((~space[:, None] & space) | (visible & ~space))
 
@@ -91,7 +94,6 @@ class FragmentEncoder:
         self.tokenizer.no_padding()
         suffix = self.tokenizer.model.end_of_word_suffix or ""
         self.whole_words = bool(suffix)
-        self.bar = self.tokenizer.encode("|", add_special_tokens=False).ids[0]
         alphabet = byte_alphabet()
         tokens = [
             token_bytes(t.removesuffix(suffix), alphabet)
@@ -99,13 +101,17 @@ class FragmentEncoder:
             if t not in {x.content for x in self.tokenizer.get_added_tokens_decoder().values()}
         ]
         self.cuts = cutting_pairs(tokens, self.whole_words).ravel()
+        self.merge = self.tokenizer.model.tokenize
+        self.shown = {b: c for c, b in alphabet.items()}
+        self.packed = {
+            i: np.array([i], "<u4").tobytes() for i in self.tokenizer.get_vocab().values() if suffix
+        }
         special = {
             x.content: np.array([i], "<u4").tobytes()
             for i, x in self.tokenizer.get_added_tokens_decoder().items()
         }
         self.special = special
         self.split_special = re.compile(f"({'|'.join(map(re.escape, special))})").split
-        self.blank = np.isin(np.arange(256), list(WHITE_SPACE))
         self.known: dict[bytes, bytes] = {}
         self.remembered = remembered
 
@@ -118,14 +124,14 @@ class FragmentEncoder:
     def _learn(self, fragments: list[bytes]) -> dict[bytes, bytes]:
         if not self.whole_words:
             return self._learn_each(fragments)
-        # Words are encoded alike wherever they stand, and one text costs less than many.
-        odd = [f for f in fragments if BAR in f]
-        plain = [f for f in fragments if BAR not in f]
-        text = b" | ".join([b"", *plain, b""]).decode()
-        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-        data, bars = ids.tobytes(), (4 * np.flatnonzero(ids == self.bar)).tolist()
-        learnt = {f: data[i + 4 : j] for f, i, j in zip(plain, bars[:-1], bars[1:], strict=True)}
-        return learnt | self._learn_each(odd)
+        # Plain words need no normalizing or splitting, which would take half of the time.
+        learnt = {
+            f: b"".join([self.packed[t.id] for t in self.merge(f.decode("latin-1").translate(self.shown))])
+            for f in fragments
+            if PLAIN_WORD(f)
+        }
+        others = [f for f in fragments if f not in learnt]
+        return learnt | self._learn_each(others) if others else learnt
 
     def _learn_each(self, fragments: list[bytes]) -> dict[bytes, bytes]:
         encoded = self.tokenizer.encode_batch_fast(
@@ -135,13 +141,21 @@ class FragmentEncoder:
         ends = [4 * n for n in accumulate(map(len, encoded), initial=0)]
         return {f: ids[i:j] for f, i, j in zip(fragments, ends, ends[1:], strict=False)}
 
+    def _learn_new(self, fragments: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of fragments not known yet, except those that are remembered from now on."""
+        rare: dict[bytes, bytes] = {}
+        for k in range(0, len(fragments), LEARNT_AT_ONCE):
+            rare.update(self._learn(fragments[k : k + LEARNT_AT_ONCE]))
+        if len(self.known) < self.remembered:
+            self.known.update(rare)
+            return {}
+        return rare
+
     def _encode_plain(self, texts: list[bytes]) -> list[bytes]:
         """Texts without special tokens."""
         data = b"".join(texts)
         if not data:
             return [b""] * len(texts)
-        if self.whole_words:
-            data = data.lower()  # ASCII only; the tokenizer lower-cases the rest
         ends = np.cumsum([len(t) for t in texts])
         raw = np.frombuffer(data, dtype=np.uint8)
         cut = np.zeros(len(raw) + 1, dtype=bool)
@@ -150,21 +164,11 @@ class FragmentEncoder:
         cut[ends] = True
         cut[-1] = False
         starts = np.flatnonzero(cut)
-        if self.whole_words:
-            blank = self.blank[raw]
-            starts = starts[~blank[starts]]
-            raw = np.where(blank, SEPARATOR, raw)
         parted = np.full(len(raw) + np.count_nonzero(cut), SEPARATOR, dtype=np.uint8)
         parted[np.arange(len(raw)) + np.cumsum(cut[:-1])] = raw
         fragments = list(filter(None, parted.tobytes().split(bytes([SEPARATOR]))))
-        known, rare = self.known, {}
-        if new := list(set(fragments).difference(known)):
-            for k in range(0, len(new), LEARNT_AT_ONCE):
-                rare.update(self._learn(new[k : k + LEARNT_AT_ONCE]))
-            if len(known) < self.remembered:
-                known.update(rare)
-                rare = {}
-        if rare:
+        known = self.known
+        if rare := self._learn_new(list(set(fragments).difference(known))):
             ids = [known[f] if f in known else rare[f] for f in fragments]
         else:
             ids = list(map(known.__getitem__, fragments))
@@ -172,21 +176,44 @@ class FragmentEncoder:
         return [b"".join(ids[i:j]) for i, j in zip([0, *upto[:-1]], upto, strict=True)]
 
     def _encode_words(self, texts: list[bytes]) -> list[bytes]:
-        """As `_encode_plain` for a vocabulary of whole words: most are known as they stand."""
-        words = [t.lower().split() for t in texts]
-        new = list(set().union(*words).difference(self.known))
-        rare = dict(zip(new, self._encode_plain(new), strict=True))
+        """As `_encode_plain` for a vocabulary of whole words, which white space may part.
+
+        Each word is looked up once, however often the texts have it.
+        """
+        data = b"".join(texts).lower()  # ASCII only; the tokenizer lower-cases the rest
+        raw = np.frombuffer(data, dtype=np.uint8)
+        cuts = np.flatnonzero(self.cuts[raw[:-1].astype(np.uint16) << 8 | raw[1:]]) + 1
+        ends = np.cumsum([0, *map(len, texts)])
+        parted = pa.LargeStringArray.from_buffers(
+            len(texts),
+            pa.py_buffer((ends + np.searchsorted(cuts, ends)).astype("<i8")),
+            pa.py_buffer(np.insert(raw, cuts, ord(" "))),
+        )
+        words = pc.ascii_split_whitespace(parted)
+        met = words.flatten().dictionary_encode()
+        distinct = met.dictionary.cast(pa.large_binary()).to_pylist()
         known = self.known
-        return [b"".join([known[w] if w in known else rare[w] for w in text]) for text in words]
+        found = list(map(known.get, distinct))
+        new = [k for k, i in enumerate(found) if i is None]
+        rare = self._learn_new([distinct[k] for k in new])
+        for k in new:
+            found[k] = rare[distinct[k]] if rare else known[distinct[k]]
+        ids = pa.array(found, pa.large_binary())
+        # Taken in the order of the words, the ids of each text lie side by side.
+        _, places, joined = ids.take(met.indices).buffers()
+        bounds = np.frombuffer(places, "<i8")[words.offsets.to_numpy()].tolist()
+        return [joined[i:j].to_pybytes() for i, j in zip(bounds, bounds[1:], strict=False)]
 
     def _encode_with_special(self, text: str) -> bytes:
         parts = self.split_special(text)
-        plain = iter(self._encode_plain([p.encode() for p in parts[::2]]))
+        encode = self._encode_words if self.whole_words else self._encode_plain
+        plain = iter(encode([p.encode() for p in parts[::2]]))
         return b"".join(self.special[p] if k % 2 else next(plain) for k, p in enumerate(parts))
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The packed ids of each whole text, in order; null and empty texts have none."""
         encode = self._encode_words if self.whole_words else self._encode_plain
+        chunk = WORDS_CHUNK_BYTES if self.whole_words else CHUNK_BYTES
         waiting: list[bytes] = []
         size = 0
         for text in texts:
@@ -198,7 +225,7 @@ class FragmentEncoder:
                 continue
             waiting.append(text.encode())
             size += len(waiting[-1])
-            if size >= CHUNK_BYTES:
+            if size >= chunk:
                 yield from encode(waiting)
                 waiting, size = [], 0
         yield from encode(waiting)

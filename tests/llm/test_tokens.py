@@ -29,6 +29,14 @@ def test_fragments_encode_like_whole_texts(path):
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_plain_words_skip_normalizing_and_splitting():
+    text = "Zwölf größere maße naïve words zwölf"
+    encoder = FragmentEncoder(WORDS, remembered=500)
+    expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    encoder.tokenizer = None
+    assert np.frombuffer(next(encoder.encode([text])), "<u4").tolist() == expected
+
+
 def test_round_trip(odd_documents, no_documents):
     ids = odd_documents.withColumn("ids", bpe.encode("text", BYTES))
     back = ids.withColumn("back", bpe.decode("ids", BYTES))
