@@ -1,6 +1,8 @@
 """Passages that occur more than once, against a search that compares every window with all others."""
 
+import os
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -51,6 +53,27 @@ def test_long_texts_are_searched_in_parts(spark, monkeypatch):
     assert got == [kept for kept, _ in plain_cut([t.encode() for t in texts], 100)]
 
 
+def shuffle_files(spark) -> set[str]:
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    names = (n for top in disk.localDirsString() for _, _, files in os.walk(top) for n in files)
+    return {n for n in names if n.startswith("shuffle_")}
+
+
+def test_saved_steps_leave_no_shuffle_files(spark):
+    # Made-up texts that share a passage, so that every step has rows.
+    pick = random.Random(5)
+    passage = "".join(pick.choices("abcdefgh", k=300))
+    texts = [(i, f"{i}" * 30 + passage + f"{i}" * 30) for i in range(40)]
+    rows = spark.createDataFrame(texts, "doc_id int, text string")
+    before = shuffle_files(spark)
+    found = repeats.without_repeats(rows, 100)
+    until = time.monotonic() + 10
+    while (left := shuffle_files(spark) - before) and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not left
+    assert found.filter("n_removed >= 300").count() == 40
+
+
 def test_odd_rows(odd_documents, no_documents):
     clashing = odd_documents.withColumnsRenamed({"score": "row", "shard": "first"})
     got = repeats.without_repeats(clashing, 30)
