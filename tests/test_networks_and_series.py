@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kestrel.operators import ranking
 from kestrel.operators.ranking import rank_nodes
 from kestrel.plans import active_clients, amount_quantiles, deal_days, deal_network, monitor_series, near_names
 from kestrel.schemas import DEAL_RECORD
@@ -57,6 +58,27 @@ def test_ranks_solve_their_equations(spark):
     assert rank_nodes(spark.createDataFrame([], "a string, b string")).count() == 0
 
 
+def test_links_stay_in_place_between_rounds(spark, monkeypatch):
+    plans = []
+
+    def saved(df, save=ranking.cut_lineage):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return save(df)
+
+    monkeypatch.setattr(ranking, "cut_lineage", saved)
+    monkeypatch.setattr(ranking, "LINKS_TOGETHER", 7, raising=False)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    links = [("hub", f"u{k}") for k in range(60)] + [(f"u{k}", f"u{k * k % 60}") for k in range(50)]
+    try:
+        got = rank_nodes(spark.createDataFrame(links, "a string, b string")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert_ranks({r.node: r.rank for r in got}, solved_ranks(links, 0.85))
+    # Ranks move to the links and to what is received, which moves once.
+    assert plans[-1].count("ENSURE_REQUIREMENTS") == 3
+
+
 def test_user_ranks(spark, odd):
     got = deal_network.deal_user_rank_job(spark, odd)
     votes = duck(odd).sql(
