deal_circles: payments move once for each role in a circle

Symptom: deal_circles shuffled 693 MB and read 922 MB of shuffles for 2.5 million deals (34 MB of Parquet).
Evidence: Every payment was filed under two weeks, users were counted week by week, and both counts were joined to the filed copies, which were then joined again for every role in a circle.
Fix: Users are counted over all time and payments ranked once, before they are filed. Spans of two weeks leave only half of the payments filed twice, and rows carry no name twice.
Effect: at 1 GB of input CPU 1076 -> 778 s, shuffle 7.61 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 403 -> 268 MB; at 6 GB of input CPU 5592 -> 3658 s, shuffle 51.86 -> 35.43 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.12 GB, longest task 72 -> 34 s, peak JVM execution memory of a task 705 -> 436 MB.

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from kestrel.operators.partitioning import cut_lineage
 from kestrel.sources.files import read_table
 
 # The longest time from a circle's first payment to its last, in microseconds.
 WEEK = 168 * 3600 * 1_000_000
+# Payments meet within spans of this length. Only those of a span's first week are filed twice.
+SPAN = 2 * WEEK
 
 
 def payments(deals: DataFrame) -> DataFrame:
@@ -28,42 +31,67 @@ def payments(deals: DataFrame) -> DataFrame:
     )
 
 
-def _payment(name: str) -> Column:
-    return F.struct("at", "deal_id", "payer").alias(name)
+def _ranked(paid: DataFrame) -> DataFrame:
+    """Payments with ``payer_first``: whether the payer has fewer payments than the payee.
+
+    Users are counted over all time. Their counts are joined span by span, which spreads a busy
+    user over many tasks.
+    """
+    busy = (
+        paid.select("span", F.explode(F.array("payer", "payee")).alias("user"))
+        .groupBy("span", "user")
+        .count()
+        .select("span", "user", F.sum("count").over(Window.partitionBy("user")).alias("payments"))
+    )
+    for end in ("payer", "payee"):
+        counts = busy.select("span", F.col("user").alias(end), F.col("payments").alias(f"{end}_payments"))
+        paid = paid.join(counts, ["span", end])
+    payer_first = F.struct("payer_payments", "payer") < F.struct("payee_payments", "payee")
+    return paid.select("span", "deal_id", "payer", "payee", "at", payer_first.alias("payer_first"))
 
 
 def deal_circles(deals: DataFrame) -> DataFrame:
     """Every three payments from a to b, b to c and c to a, one after another within a week.
 
-    A circle lies in the week of its first payment and the next one, so payments meet only there.
-    Each circle is found from its least busy user: that user's payments are paired, and the third
-    is looked up. Payments of a user who deals with everybody are so never paired with each other,
-    unless both other users are busier still.
+    A circle lies in the span of its first payment and the week after it, so payments meet only
+    there. Each circle is found from its least busy user: that user's payments are paired, and the
+    third is looked up. Payments of a user who deals with everybody are so never paired with each
+    other, unless both other users are busier still.
     """
-    # Saved, for every role in a circle reads the payments anew.
-    paid = cut_lineage(payments(deals)).withColumn("own", F.expr(f"at div {WEEK}"))
-    near = paid.withColumn("week", F.explode(F.array(F.col("own") - 1, F.col("own")))).drop("own")
-    busy = near.select("week", F.explode(F.array("payer", "payee")).alias("user")).groupBy("week", "user").count()
-    ranked = near
-    for end in ("payer", "payee"):
-        rank = F.struct("count", "user").alias(f"{end}_rank")
-        ranked = ranked.join(busy.select("week", F.col("user").alias(end), rank), ["week", end])
-    leaving = ranked.where("payer_rank < payee_rank").select(
-        "week", F.col("payer").alias("x"), F.col("payee").alias("y"), _payment("xy")
-    )
-    coming = ranked.where("payee_rank < payer_rank").select(
-        "week", F.col("payee").alias("x"), F.col("payer").alias("z"), _payment("zx")
-    )
-    between = near.select("week", F.col("payer").alias("y"), F.col("payee").alias("z"), _payment("yz"))
+    # Saved, for the counts and every role in a circle read the payments anew.
+    paid = cut_lineage(payments(deals).withColumn("span", F.expr(f"at - pmod(at, {SPAN})")))
+    ranked = cut_lineage(_ranked(paid))
+    may_end_earlier = F.col("at") - F.col("span") < WEEK
+    spans = F.when(may_end_earlier, F.array("span", F.col("span") - SPAN)).otherwise(F.array("span"))
+    near = ranked.withColumn("span", F.explode(spans))
+
+    def step(payer: str, payee: str) -> list[Column]:
+        """Columns of payments, named after the places of both users in the circle."""
+        name = payer + payee
+        return [
+            F.col("span"),
+            F.col("payer").alias(payer),
+            F.col("payee").alias(payee),
+            F.col("at").alias(f"{name}_at"),
+            F.col("deal_id").alias(f"{name}_deal"),
+        ]
+
+    leaving = near.where("payer_first").select(*step("x", "y"))
+    coming = near.where("not payer_first").select(*step("z", "x"))
+    between = near.select(*step("y", "z"))
     # Of three different times around the circle, all but one step go forward.
-    steps = "int(xy.at < yz.at) + int(yz.at < zx.at) + int(zx.at < xy.at)"
+    forward = "int(xy_at < yz_at) + int(yz_at < zx_at) + int(zx_at < xy_at)"
+    circle = [
+        F.struct(F.col(f"{s}_at").alias("at"), F.col(f"{s}_deal").alias("deal_id"), F.col(s[0]).alias("payer"))
+        for s in ("xy", "yz", "zx")
+    ]
     return (
-        leaving.join(coming, ["week", "x"])
-        .where(f"y <> z and abs(xy.at - zx.at) <= {WEEK}")
-        .join(between, ["week", "y", "z"])
-        .where(f"{steps} = 2")
-        .select("week", F.array_sort(F.array("xy", "yz", "zx")).alias("p"))
-        .where(f"p[2].at - p[0].at <= {WEEK} and p[0].at div {WEEK} = week")
+        leaving.join(coming, ["span", "x"])
+        .where(f"y <> z and abs(xy_at - zx_at) <= {WEEK}")
+        .join(between, ["span", "y", "z"])
+        .where(f"{forward} = 2")
+        .select("span", F.array_sort(F.array(*circle)).alias("p"))
+        .where(f"p[2].at - p[0].at <= {WEEK} and p[0].at - pmod(p[0].at, {SPAN}) = span")
         .select(
             *[F.col("p")[i]["deal_id"].alias(f"deal_{i + 1}") for i in range(3)],
             *[F.col("p")[i]["payer"].alias(f"user_{c}") for i, c in enumerate("abc")],

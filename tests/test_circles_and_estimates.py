@@ -1,7 +1,9 @@
 """Estimated readings and money that goes round."""
 
+import datetime as dt
 import random
 
+import duckdb
 import pytest
 
 from kestrel.plans import deal_circles, reading_estimates
@@ -32,6 +34,34 @@ def test_circles_close_in_order_within_a_week(spark):
     assert deal_circles.deal_circles(spark.createDataFrame([], DEAL_RECORD)).count() == 0
 
 
+def made_up_deals(spark):
+    """Deals of three months around 1970, with copies, equal times, missing users and one busy user."""
+    pick = random.Random(6)
+    users = [None, "", "b", "c", "d", "e", "f", "g", *["a"] * 4]
+    begin = dt.datetime(1969, 11, 20)
+    rows = [
+        (i, pick.choice(users), pick.choice(users), pick.choice([1, 2, 3, 4, 5, None]), None,
+         begin + dt.timedelta(hours=12 * pick.randrange(180)))
+        for i in range(1000)
+    ]
+    return spark.createDataFrame(rows + rows[::3], DEAL_RECORD)
+
+
+def test_circles_of_odd_deals_equal_sql(spark):
+    deals = made_up_deals(spark)
+    con = duckdb.connect()
+    con.register("deal_records", deals.toArrow())
+    found = deal_circles.deal_circles(deals)
+    assert found.count() > 100
+    assert_same(found, con, deal_circles.DEAL_CIRCLES_SQL)
+
+
+def test_circles_move_each_payment_once_for_each_role(spark, capsys):
+    deal_circles.deal_circles(made_up_deals(spark)).explain()
+    # To and from the least busy user, and between the others; then the pairs that those payments make.
+    assert capsys.readouterr().out.count("Exchange") == 4
+
+
 def test_estimates_halve_the_error_of_the_mean(spark, data_root):
     rows = reading_estimates.pm_reading_estimates_job(spark, f"{data_root}/sf0.01").collect()
     assert all(r.pm_estimate is not None and abs(r.pm_estimate) < 1e5 for r in rows)
