@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from kestrel.functions.cleaning import is_valid_number
 
@@ -55,10 +56,17 @@ def one_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One whole row for each distinct combination of ``keys`` (null is a key value); which row is
     kept is left open. Same plan as ``dropDuplicates(keys)`` (a partial aggregate per task, then one
     shuffle on the keys), written as an aggregate of the whole row so later set operations on the
-    result plan correctly.
+    result plan correctly. Whole-number keys are taken from the groups, so that a join on them needs
+    no other shuffle; for other keys a group may hold an equal value that isn't the row's, as 0.0 for
+    -0.0.
     """
-    row = F.struct(*[F.col(c) for c in df.columns])
-    return df.groupBy(*keys).agg(F.any_value(row).alias("_row")).select("_row.*")
+    grouped = [f.name for f in df.schema if f.name in keys and isinstance(f.dataType, IntegralType)]
+    row = F.struct(*[F.col(c) for c in df.columns if c not in grouped])
+    return (
+        df.groupBy(*keys)
+        .agg(F.any_value(row).alias("_row"))
+        .select(*[F.col(c) if c in grouped else F.col("_row")[c].alias(c) for c in df.columns])
+    )
 
 
 def labelled_total(df: DataFrame, value: str, label: str = "total") -> DataFrame:

@@ -26,7 +26,8 @@ def read_deal_days(spark: SparkSession, target: str) -> DataFrame:
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        # With the limit, Spark knows that there are no rows and plans no joins with them.
+        return spark.createDataFrame([], schema).limit(0)
 
 
 def merge_load(load: DataFrame, target: str) -> None:
@@ -37,21 +38,21 @@ def merge_load(load: DataFrame, target: str) -> None:
     a load again changes nothing. A merge that was cut short is completed by running it again.
     """
     spark = load.sparkSession
-    deals = one_row_per_key(load.select(*DEAL_RECORD.fieldNames()), ["deal_id"])
-    deals = cut_lineage(deals.withColumn(DAY, utc_day("deal_time")))
+    # Saved, for its days are looked up before its deals are gathered.
+    load = cut_lineage(load.select(*DEAL_RECORD.fieldNames(), utc_day("deal_time").alias(DAY)))
     table = read_deal_days(spark, target)
 
     def days_of(rows: DataFrame) -> list:
         """There are few days, however many deals."""
         return [r[DAY] for r in rows.select(DAY).distinct().collect()]
 
-    known = table.where(F.col(DAY).isin(days_of(deals))).select("deal_id")
-    new = cut_lineage(deals.join(known, "deal_id", "left_anti"))
+    known = table.where(F.col(DAY).isin(days_of(load))).select("deal_id")
+    new = cut_lineage(one_row_per_key(load, ["deal_id"]).join(known, "deal_id", "left_anti"))
     gaining = days_of(new)
     if not gaining:
         return
-    # The old rows are saved before their folders are replaced.
-    whole = cut_lineage(table.where(F.col(DAY).isin(gaining)).unionByName(new))
+    # Spark replaces the folders only after all rows are written, so the old ones are read from there.
+    whole = table.where(F.col(DAY).isin(gaining)).unionByName(new)
     (
         whole.hint("rebalance", F.col(DAY))
         .write.mode("overwrite")

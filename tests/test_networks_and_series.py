@@ -150,6 +150,14 @@ def test_loads_change_only_the_days_that_gain_deals(spark, tmp_path):
     assert np.isnan(rows[1].c_amount) and rows[2].c_amount is None
 
 
+def test_a_load_into_an_empty_table_meets_no_deals(spark, tmp_path, capsys):
+    load = deals(spark, (1, 1, 1, 5.0))
+    load.join(deal_days.read_deal_days(spark, str(tmp_path / "none")), "deal_id", "left_anti").explain()
+    assert "Join" not in capsys.readouterr().out
+    deal_days.merge_load(load.where("deal_id > 1"), str(tmp_path / "none"))
+    assert deal_days.read_deal_days(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_quartiles_come_from_daily_summaries(spark, tmp_path):
     target = str(tmp_path / "summaries")
     pick = random.Random(3)

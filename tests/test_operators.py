@@ -90,6 +90,18 @@ def test_one_row_per_key(spark):
     assert got.columns == ["k", "v"] and got.count() == 3 and got.exceptAll(df).count() == 0
 
 
+def test_one_row_per_key_keeps_rows_as_they_are(spark):
+    df = spark.createDataFrame([(1, -0.0), (1, -0.0), (2, None)], "k int, v double")
+    for keys in (["k"], ["v"], ["k", "v"]):
+        assert sorted(map(str, one_row_per_key(df, keys).collect())) == ["Row(k=1, v=-0.0)", "Row(k=2, v=None)"]
+
+
+def test_one_row_per_key_meets_others_where_it_is(spark, capsys):
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "k int, v string")
+    one_row_per_key(df, ["k"]).join(df.select("k").hint("merge"), "k", "left_anti").explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_grouping_report_kinds(spark):
     df = spark.createDataFrame([("x", 1, 2), ("x", 2, 4), ("y", 1, 6)], "a string, b int, v int")
     agg = [F.sum("v").alias("s")]
