log_common_paths: the log is read once and its requests move less often

Symptom: log_common_paths shuffled 166 MB for 606,000 log lines (19 MB of Parquet) and parsed each line twice.
Evidence: One reading found the latest request of each hour, another the requests themselves. Steps were saved, moved by client and hour a second time to be counted, and then joined with themselves for paths of two steps.
Fix: One list of each client's hours now carries the latest request and both counts, and comes from the same shuffle as the requests. A step knows the page before it, so paths of two steps need no join, and only those are saved.
Effect: at 1 GB of input CPU 586 -> 401 s, shuffle 1.85 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.19 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 2097 -> 1340 s, shuffle 11.25 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 2.33 -> 1.17 GB, longest task 25 -> 34 s, peak JVM execution memory of a task 470 -> 386 MB; with hot keys, at 1 GB of input CPU 552 -> 415 s, shuffle 1.85 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.19 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -1,14 +1,15 @@
 """Ways through the web site that visits have in common.
 
 Paths are found by length: a path can only be common if the path without its last page and the one
-without its first page are. So each round joins two common paths that overlap, one step apart in the
-same visit, and goes on with those that at least two visits contain. What is rare drops out after
-the first round, and no list of a visit's pages is ever built.
+without its first page are. Paths of two steps are read off the steps. Each further round joins two
+common paths that overlap, one step apart in the same visit, and goes on with those that at least two
+visits contain. What is rare drops out after the first round, and no list of a visit's pages is ever
+built.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -22,7 +23,7 @@ HOUR_SECONDS = 3600
 
 
 def visit_steps(log: DataFrame, pause: int = PAUSE_SECONDS) -> DataFrame:
-    """The pages of each visit in order: ip, visit, place and page.
+    """The pages of each visit in order: ip, visit, place, page and the page before (null for the first).
 
     Requests of the same instant come in order of their pages, and a page requested several times
     in a row is one step. ``place`` rises by one from step to step of a client. Places are counted
@@ -39,34 +40,51 @@ def visit_steps(log: DataFrame, pause: int = PAUSE_SECONDS) -> DataFrame:
         )
         .where("ip <> '' and at is not null")
         .distinct()
-        .withColumn("hour", F.floor(F.col("at") / HOUR_SECONDS))
+        .select("ip", F.floor(F.col("at") / HOUR_SECONDS).alias("hour"), F.struct("at", "page").alias("request"))
+        # Always true. Both sides of the join below need it, and share their work if it is stated here.
+        .where("hour is not null")
     )
     by_hour = Window.partitionBy("ip").orderBy("hour")
-    in_hour = Window.partitionBy("ip", "hour").orderBy("at", "page")
-
-    latest = F.max(F.struct("at", "page")).alias("latest")
-    before_hour = (
-        requests.groupBy("ip", "hour").agg(latest).select("ip", "hour", F.lag("latest").over(by_hour).alias("carried"))
-    )
-    before = F.coalesce(F.lag(F.struct("at", "page")).over(in_hour), "carried")
-    marked = cut_lineage(
-        requests.join(before_hour, ["ip", "hour"])
-        .withColumn("before", before)
-        .withColumn("begins", F.coalesce(F.col("at") - F.col("before.at") > pause, F.lit(True)))
-        .where(F.col("begins") | (F.col("page") != F.col("before.page")))
-        .select("ip", "hour", "at", "page", F.col("begins").cast("int").alias("begins"))
+    in_hour = Window.partitionBy("ip", "hour").orderBy("request")
+
+    def begins(request: str, before: str) -> Column:
+        return F.coalesce(F.col(f"{request}.at") - F.col(f"{before}.at") > pause, F.lit(True))
+
+    def is_step(request: str, before: str) -> Column:
+        return begins(request, before) | (F.col(f"{request}.page") != F.col(f"{before}.page"))
+
+    requests = requests.withColumn("before", F.lag("request").over(in_hour))
+    # What the first request of an hour is depends on the hour before.
+    later = F.col("before").isNotNull()
+    hours = (
+        requests.groupBy("ip", "hour")
+        .agg(
+            F.min("request").alias("first"),
+            F.max("request").alias("last"),
+            F.count_if(later & is_step("request", "before")).alias("steps"),
+            F.count_if(later & begins("request", "before")).alias("visits"),
+        )
+        .withColumn("carried", F.lag("last").over(by_hour))
+        .withColumn("steps", F.col("steps") + is_step("first", "carried").cast("int"))
+        .withColumn("visits", F.col("visits") + begins("first", "carried").cast("int"))
     )
     earlier = by_hour.rowsBetween(Window.unboundedPreceding, -1)
-    counted = marked.groupBy("ip", "hour").agg(F.count("*").alias("steps"), F.sum("begins").alias("visits"))
-    carried = counted.select(
-        "ip", "hour", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("steps", "visits")]
+    carried = hours.select(
+        "ip", "hour", "carried", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("steps", "visits")]
     )
     so_far = in_hour.rowsBetween(Window.unboundedPreceding, 0)
-    return marked.join(carried, ["ip", "hour"]).select(
-        "ip",
-        (F.col("visits") + F.sum("begins").over(so_far)).alias("visit"),
-        (F.col("steps") + F.row_number().over(in_hour)).alias("place"),
-        "page",
+    return (
+        requests.join(carried, ["ip", "hour"])
+        .withColumn("before", F.coalesce("before", "carried"))
+        .where(is_step("request", "before"))
+        .withColumn("begins", begins("request", "before"))
+        .select(
+            "ip",
+            (F.col("visits") + F.sum(F.col("begins").cast("int")).over(so_far)).alias("visit"),
+            (F.col("steps") + F.row_number().over(in_hour)).alias("place"),
+            F.col("request.page").alias("page"),
+            F.when(~F.col("begins"), F.col("before.page")).alias("page_before"),
+        )
     )
 
 
@@ -87,22 +105,25 @@ def log_common_paths(log: DataFrame) -> DataFrame:
     A visit counts once for a path, however often it takes it. Takes as many rounds as the longest
     common path has steps; each is saved to the checkpoint folder.
     """
-    steps = cut_lineage(visit_steps(log))
+    # The paths of one round: the place of each, its pages, and the last of them.
+    paths = cut_lineage(
+        visit_steps(log)
+        .where("page_before is not null")
+        .select("ip", "visit", "place", F.concat_ws(" ", "page_before", "page").alias("path"), F.col("page").alias("last"))
+    )
     found = None
-    # The paths of one round that are common: where each begins, its pages, and the last of them.
-    paths = steps.select("ip", "visit", "place", F.col("page").alias("path"), F.col("page").alias("last"))
     while True:
+        common = cut_lineage(_common(paths))
+        found = common if found is None else found.unionByName(common)
+        if common.isEmpty():
+            return found
+        paths = paths.join(common.select("path"), "path", "left_semi")
         following = paths.select("ip", "visit", (F.col("place") - 1).alias("place"), F.col("last").alias("next"))
-        longer = cut_lineage(
+        paths = cut_lineage(
             paths.join(following, ["ip", "visit", "place"]).select(
                 "ip", "visit", "place", F.concat_ws(" ", "path", "next").alias("path"), F.col("next").alias("last")
             )
         )
-        common = cut_lineage(_common(longer))
-        found = common if found is None else found.unionByName(common)
-        if common.isEmpty():
-            return found
-        paths = longer.join(common.select("path"), "path", "left_semi")
 
 
 def log_common_paths_job(spark: SparkSession, tables_dir: str) -> DataFrame:

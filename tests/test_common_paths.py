@@ -47,5 +47,17 @@ def test_paths_equal_brute_force(spark):
     assert max(path.count(" ") for path in expected) > 3
 
 
+def test_steps_are_counted_in_one_reading(spark, capsys):
+    # Made-up log lines: a copy, a page that is repeated in the next hour, a pause, and no line at all.
+    seen = [("00:50", "/a"), ("00:50", "/a"), ("01:10", "/a"), ("01:20", "/b"), ("02:30", "/b"), ("02:40", "/c")]
+    lines = [f'198.51.100.1 - - [01/Jan/1970:{at}:00 +0000] "GET {page} HTTP/1.1" 200 5' for at, page in seen]
+    steps = common_paths.visit_steps(spark.createDataFrame([(x,) for x in [*lines, None]], "value string"))
+    assert sorted(tuple(r)[1:] for r in steps.collect()) == [
+        (1, 1, "/a", None), (1, 2, "/b", "/a"), (2, 3, "/b", None), (2, 4, "/c", "/b")]
+    steps.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert plan.count("Scan") == 1 and plan.count("ReusedExchange") == 1
+
+
 def test_no_lines_give_no_paths(spark):
     assert common_paths.log_common_paths(spark.createDataFrame([], "value string")).count() == 0
